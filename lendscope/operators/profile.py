@@ -176,11 +176,12 @@ def orphan_check(child_name: str, child: DataFrame, child_col: str, parent_name:
                  parent_col: str) -> DataFrame:
     """Distinct child keys with no parent; a NULL child key is one orphan."""
     keys = child.select(F.col(child_col).alias("_k")).distinct()
-    parents = parent.select(F.col(parent_col).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    orphans = keys.join(parents, "_k", "left_anti")
-    child_keys = keys.agg(F.count(F.lit(1)).alias("child_keys"))
-    orphan_keys = orphans.agg(F.count(F.lit(1)).alias("orphan_keys"))
-    return child_keys.crossJoin(orphan_keys).select(
+    parents = (parent.select(F.col(parent_col).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+               .withColumn("_has_parent", F.lit(True)))
+    return keys.join(parents, "_k", "left").agg(
+        F.count(F.lit(1)).alias("child_keys"),
+        F.count(F.when(F.col("_has_parent").isNull(), F.lit(1))).alias("orphan_keys"),
+    ).select(
         F.lit(child_name).alias("table_name"),
         F.lit(child_col).alias("column_name"),
         F.lit(parent_name).alias("ref_table"),

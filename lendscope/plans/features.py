@@ -420,11 +420,15 @@ def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after building the training feature matrix, and key uniqueness."""
     t = Tables(spark, data_dir)
     apps = t["application_train"]
-    before = apps.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = feature_matrix(t, apps).agg(
-        F.count(F.lit(1)).alias("rows_after"), F.count_distinct(ID).alias("distinct_keys_after")
+    before = apps.agg(F.count(F.lit(1)).alias("v")).select(F.lit("before").alias("m"), "v")
+    matrix = feature_matrix(t, apps)
+    after = matrix.agg(F.count(F.lit(1)).alias("v")).select(F.lit("after").alias("m"), "v")
+    keys = matrix.agg(F.count_distinct(ID).alias("v")).select(F.lit("keys").alias("m"), "v")
+    out = before.union(after).union(keys).agg(
+        F.max(F.when(F.col("m") == "before", F.col("v"))).alias("rows_before"),
+        F.max(F.when(F.col("m") == "after", F.col("v"))).alias("rows_after"),
+        F.max(F.when(F.col("m") == "keys", F.col("v"))).alias("distinct_keys_after"),
     )
-    out = before.crossJoin(after)
     return out.withColumn(
         "passed", (F.col("rows_before") == F.col("rows_after")) & (F.col("rows_after") == F.col("distinct_keys_after"))
     )

@@ -117,7 +117,7 @@ def profile_documents(spark: SparkSession, tables: dict[str, DataFrame]) -> Data
 
 def write_profiles(docs: DataFrame, path: str) -> str:
     """Store one JSON document per table under ``path/table_name=<name>/``."""
-    docs.write.mode("overwrite").partitionBy("table_name").json(path)
+    docs.write.mode("errorifexists").partitionBy("table_name").json(path)
     return path
 
 
@@ -205,19 +205,23 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentinel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications at the 365243 DAYS_EMPLOYED sentinel, by income type."""
     apps = Tables(spark, data_dir)["application_train"]
-    sentinel = apps.filter(F.col("DAYS_EMPLOYED") == 365243)
-    groups = sentinel.groupBy(F.col("NAME_INCOME_TYPE").alias("name_income_type")).agg(
-        F.count(F.lit(1)).alias("sentinel_rows"))
-    totals = apps.agg(
-        F.count(F.when(F.col("DAYS_EMPLOYED") == 365243, F.lit(1))).alias("table_sentinel_rows"),
+    per_type = apps.groupBy(F.col("NAME_INCOME_TYPE").alias("name_income_type")).agg(
+        F.count(F.when(F.col("DAYS_EMPLOYED") == 365243, F.lit(1))).alias("sentinel_rows"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    return groups.crossJoin(totals).select(
+    # One row per income type: the window spans a handful of rows.
+    everything = Window.partitionBy()
+    totals = per_type.select(
+        "*",
+        F.sum("sentinel_rows").over(everything).alias("table_sentinel_rows"),
+        F.sum("_rows").over(everything).alias("_table_rows"),
+    )
+    return totals.filter(F.col("sentinel_rows") > 0).select(
         "name_income_type",
         "sentinel_rows",
         (F.lit(100.0) * F.col("sentinel_rows") / F.col("table_sentinel_rows")).alias("group_pct"),
         "table_sentinel_rows",
-        (F.lit(100.0) * F.col("table_sentinel_rows") / F.col("_rows")).alias("table_sentinel_pct"),
+        (F.lit(100.0) * F.col("table_sentinel_rows") / F.col("_table_rows")).alias("table_sentinel_pct"),
     )
 
 
@@ -225,12 +229,15 @@ def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance of the training label."""
     apps = Tables(spark, data_dir)["application_train"]
     per_class = apps.groupBy(F.col(LABEL).alias("target")).agg(F.count(F.lit(1)).alias("rows"))
-    totals = per_class.agg(
-        F.sum("rows").alias("_all"),
-        F.sum(F.when(F.col("target") == 0, F.col("rows"))).alias("_neg"),
-        F.sum(F.when(F.col("target") == 1, F.col("rows"))).alias("_pos"),
+    # One row per class value: the window spans two or three rows.
+    everything = Window.partitionBy()
+    with_totals = per_class.select(
+        "*",
+        F.sum("rows").over(everything).alias("_all"),
+        F.sum(F.when(F.col("target") == 0, F.col("rows"))).over(everything).alias("_neg"),
+        F.sum(F.when(F.col("target") == 1, F.col("rows"))).over(everything).alias("_pos"),
     )
-    return per_class.crossJoin(totals).select(
+    return with_totals.select(
         "target",
         "rows",
         (F.lit(100.0) * F.col("rows") / F.col("_all")).alias("pct"),
