@@ -29,10 +29,13 @@ def side_counts(counts: DataFrame, by: list[str], value: str) -> DataFrame:
     )
 
 
-def wasserstein(per_value: DataFrame, by: list[str], value: str, std_floor: float = STD_FLOOR) -> DataFrame:
+def wasserstein(per_value: DataFrame, by: list[str], value: str, std_floor: float = STD_FLOOR,
+                baseline_std: float | None = None) -> DataFrame:
     """Normalised Wasserstein-1 distance per group from (by..., value, nb, nc) rows.
 
-    Output: by..., baseline_rows, current_rows, distance (NULL when a side is empty).
+    The scale is the baseline's population standard deviation, computed from the
+    rows unless ``baseline_std`` is given. Output: by..., baseline_rows,
+    current_rows, distance (NULL when a side is empty).
     """
     ranked = running_sums(per_value, by, value, ["nb", "nc"])
     v = F.col(value).cast("double")
@@ -48,7 +51,7 @@ def wasserstein(per_value: DataFrame, by: list[str], value: str, std_floor: floa
     nb = F.col("baseline_rows").cast("double")
     mean = F.col("_s1") / nb
     var = F.greatest(F.col("_s2") / nb - mean * mean, F.lit(0.0))
-    std = F.sqrt(var)
+    std = F.sqrt(var) if baseline_std is None else F.lit(float(baseline_std))
     ok = (F.col("baseline_rows") > 0) & (F.col("current_rows") > 0)
     return grouped.select(
         *by, F.col("baseline_rows").cast("bigint").alias("baseline_rows"),
