@@ -515,3 +515,10 @@ def approx_column_profile(spark: SparkSession, data_dir: str, relative_error: fl
                      F.col(f"{c}__q")[2].alias("approx_p75"))
             for c in numeric])).alias("r")).select("r.*"))
     return _union(parts)
+
+
+def land_raw_tables(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Land the eleven raw tables into typed columnar tables, resuming where a stopped run left off."""
+    from lendscope.sources.landing import land_all
+
+    return land_all(spark, data_dir, landing_dir or job_dir(spark, "landing"))
