@@ -489,9 +489,20 @@ def train_test_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- approximate profile
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str, relative_error: float = 0.001) -> DataFrame:
-    """Approximate distinct counts (HyperLogLog++) and quartiles (Greenwald-Khanna) of
-    every numeric column: one scan per table, fixed-size sketches, no exact sort."""
+def _sketch_key(name: str, data_type) -> "F.Column":
+    """HLL sketches take integers or text; fractions go in by their exact text form."""
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.col(name).cast("bigint")
+    return F.col(name).cast("string")
+
+
+def approx_column_profile(spark: SparkSession, data_dir: str, relative_error: float = 0.001,
+                          sketch_log_k: int = 14) -> DataFrame:
+    """Approximate distinct counts (HyperLogLog sketches, about 0.8% standard error at
+    the default size) and quartiles (Greenwald-Khanna) of every numeric column: one
+    scan per table, fixed-size sketches, no exact sort and no per-value shuffle."""
     tables = _tables(spark, data_dir, CREDIT_TABLES)
     parts = []
     accuracy = int(round(1.0 / relative_error))
@@ -503,7 +514,8 @@ def approx_column_profile(spark: SparkSession, data_dir: str, relative_error: fl
         for c in numeric:
             aggs += [
                 F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"{c}__nulls"),
-                F.approx_count_distinct(F.col(c), 0.01).alias(f"{c}__ndv"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(c, df.schema[c].dataType), sketch_log_k))
+                .alias(f"{c}__ndv"),
                 F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"),
             ]
         one = df.agg(*aggs)
