@@ -20,7 +20,8 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ SEED = 42
 HOLDOUT_SHARE = 0.2
 FOLDS = 5
 TRAIN, VALID = "train", "valid"
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 # Iterative learners run a Spark job per step, so a training set gets one
 # partition per this many rows: small sets are not split into tasks that only
 # add scheduling overhead, large ones still spread over the cluster.
@@ -250,11 +251,15 @@ def fit(recipe: Recipe, train: DataFrame, numeric: list[str], categorical: list[
         return Fitted(recipe, None, float(rate) if rate is not None else 0.0)
     weighted, n = with_weights(train, recipe.weighting)
     weighted = weighted.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
-    pipeline = Pipeline(stages=[
-        Preprocessor(numericCols=numeric, categoricalCols=categorical, outputCol="features"),
-        recipe.classifier(n),
-    ])
-    return Fitted(recipe, pipeline.fit(weighted))
+    prep = Preprocessor(numericCols=numeric, categoricalCols=categorical, outputCol="features").fit(weighted)
+    # The learner passes over its input many times: encode once and keep the
+    # encoded rows (three columns) for the duration of the fit.
+    encoded = prep.transform(weighted).select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        learned = recipe.classifier(n).fit(encoded)
+    finally:
+        encoded.unpersist()
+    return Fitted(recipe, PipelineModel(stages=[prep, learned]))
 
 
 def holdout_scores(data: ModelData, recipe: Recipe, feature_set: str = ENGINEERED) -> DataFrame:
