@@ -8,7 +8,9 @@ from lendscope.sources.tables import RAW_SCHEMAS, table_path
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
-    """A directory streams as is; a single file streams through a glob naming only it."""
+    """A directory or a glob streams as is; a single file streams through a glob naming only it."""
+    if any(ch in path for ch in "*?[{"):
+        return path
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
