@@ -23,6 +23,8 @@ def duckdb_result(sql: str, data_dir: str, tables: list[str] | None = None) -> p
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v).to_pydatetime()
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
