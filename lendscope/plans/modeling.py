@@ -583,3 +583,25 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "baseline_rows bigint, current_rows bigint, baseline_mean double, current_mean double, distance double, "
         "drifted boolean",
     )
+
+
+def overfit_gap(spark: SparkSession, data_dir: str, draws: int = 30) -> DataFrame:
+    """In-sample minus cross-validated ROC-AUC for the untuned final recipe and the
+    random-search winner, with the winner's gain over the untuned one."""
+    data = model_data(Tables(spark, data_dir))
+    search = random_search(spark, data_dir, draws).filter(F.col("rank") == 1).first()
+    tuned = draw_recipe({"draw": search.draw, "leaves": search.leaves, "learning_rate": search.learning_rate,
+                         "trees": search.trees, "min_rows_per_leaf": search.min_rows_per_leaf,
+                         "row_share": search.row_share, "column_share": search.column_share})
+    rows = []
+    for name, recipe in (("untuned", BOOSTED), ("tuned", tuned)):
+        cv, _ = cross_validation(data, [recipe])
+        cv_auc = sum(r[4] for r in cv) / len(cv)
+        fitted = fit(recipe, data.development(), data.numeric, data.categorical)
+        _, _, train_auc, _ = _fold_metrics(fitted.score(data.development()).select(ID, "label", "probability"))
+        rows.append((name, cv_auc, train_auc, train_auc - cv_auc))
+    untuned_cv = rows[0][1]
+    return spark.createDataFrame(
+        [(n, c, t, g, (c - untuned_cv) if n == "tuned" else None) for n, c, t, g in rows],
+        "model string, cv_roc_auc double, train_roc_auc double, gap double, tuning_gain double",
+    )

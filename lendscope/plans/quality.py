@@ -468,7 +468,8 @@ def train_test_compare(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", "column_name")
         .agg(F.min_by(F.col("txt"), F.struct(-F.col("n"), F.col("txt"))).alias("top_value"))
     )
-    per_side = stats.join(top, ["table_name", "column_name"], "left")
+    per_side = stats.join(top, ["table_name", "column_name"], "left").withColumn(
+        "null_pct", F.when(F.col("row_count") > 0, F.lit(100.0) * F.col("null_count") / F.col("row_count")))
     train = per_side.filter(F.col("table_name") == "train").select(
         "column_name", F.col("position").alias("_pos_train"),
         F.col("null_pct").alias("train_null_pct"), F.col("distinct_count").alias("train_distinct"),
