@@ -281,5 +281,7 @@ def correlated_pairs(spark: SparkSession, data_dir: str, limit: float = 0.85, k:
                and f.name not in (ID, LABEL)]
     pairs = pairwise_correlations(fm, numeric).filter(F.col("r").isNotNull())
     kept = pairs.select("column_a", "column_b", F.abs("r").alias("abs_r")).filter(F.col("abs_r") > F.lit(limit))
-    top = ranking.top_k(kept, k, [F.col("abs_r").desc(), F.col("column_a"), F.col("column_b")])
+    # Exact ties (|r| = 1 for linearly related columns) differ only by rounding noise;
+    # ranking on |r| to 10 decimals lets them fall back to the name order.
+    top = ranking.top_k(kept, k, [F.round("abs_r", 10).desc(), F.col("column_a"), F.col("column_b")])
     return top.select("rank", "column_a", "column_b", "abs_r")

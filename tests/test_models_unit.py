@@ -67,3 +67,15 @@ def test_saved_model_predicts_the_same(spark, planted):
     a = {r.SK_ID_CURR: r.probability for r in fitted.score(test).collect()}
     b = {r.SK_ID_CURR: r.probability for r in reloaded.score(test).collect()}
     assert a == b
+
+
+def test_search_draws_are_seeded_and_in_range():
+    draws = modeling.search_draws(30, 42)
+    assert draws == modeling.search_draws(30, 42)
+    assert draws != modeling.search_draws(30, 7)
+    for d in draws:
+        assert 15 <= d["leaves"] <= 127 and 100 <= d["trees"] <= 800 and 10 <= d["min_rows_per_leaf"] <= 100
+        assert 0.01 <= d["learning_rate"] <= 0.2
+        assert 0.6 <= d["row_share"] <= 1.0 and 0.6 <= d["column_share"] <= 1.0
+        r = modeling.draw_recipe(d)
+        assert 2 ** (r.params["maxDepth"] - 1) < d["leaves"] <= 2 ** r.params["maxDepth"]
