@@ -53,3 +53,31 @@ def test_reasons(spark):
     assert out["r6"].reasons == ["type:cnt_children"]
     assert out["r7"].valid
     assert out["r8"].reasons == ["missing:name_family_status", "value:credit_standing"]
+
+
+def test_id_list_needs_its_column(spark, tmp_path):
+    import pytest
+
+    from lendscope.plans.scoring import read_id_list
+    from lendscope.sources.delimited import MissingColumn
+
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "ids.csv").write_text("SK_ID_CURR,other\n100001,x\n999999,y\n")
+    assert [r.SK_ID_CURR for r in read_id_list(spark, str(good)).collect()] == [100001, 999999]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "ids.csv").write_text("id\n1\n")
+    with pytest.raises(MissingColumn):
+        read_id_list(spark, str(bad))
+
+
+def test_latin1_sheet(spark, tmp_path):
+    from lendscope.sources.delimited import read_delimited
+
+    folder = tmp_path / "sheet"
+    folder.mkdir()
+    # A made-up description line in Latin-1.
+    (folder / "d.csv").write_bytes("column_name,description\nAMT,Montant réglé\n".encode("latin-1"))
+    row = read_delimited(spark, str(folder), "column_name string, description string", encoding="ISO-8859-1").first()
+    assert row.description == "Montant réglé"
