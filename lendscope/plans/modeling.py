@@ -329,18 +329,21 @@ def _fit_fold(data: ModelData, recipe: Recipe, fold: int, feature_set: str):
     return scored, seconds
 
 
-def cross_validation(data: ModelData, recipes: list[Recipe], feature_set: str = ENGINEERED,
+def cross_validation(data: ModelData, recipes: list[Recipe], feature_set: str | list[str] = ENGINEERED,
                      folds: int = FOLDS) -> tuple[list[tuple], dict]:
     """Per (model, fold): rows, positives, ROC-AUC, average precision, seconds; and the
-    out-of-fold scores per model."""
-    tasks = [(r, f) for r in recipes for f in range(folds)]
+    out-of-fold scores per model. With several feature sets, every (feature set,
+    model, fold) fit shares one pool and rows start with the feature set."""
+    sets = [feature_set] if isinstance(feature_set, str) else list(feature_set)
+    tasks = [(fs, r, f) for fs in sets for r in recipes for f in range(folds)]
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        results = list(pool.map(lambda rf: _fit_fold(data, rf[0], rf[1], feature_set), tasks))
+        results = list(pool.map(lambda t: _fit_fold(data, t[1], t[2], t[0]), tasks))
     rows, oof = [], {}
-    for (recipe, fold), (scored, seconds) in zip(tasks, results):
+    for (fs, recipe, fold), (scored, seconds) in zip(tasks, results):
         n, pos, auc, ap = _fold_metrics(scored)
-        rows.append((recipe.name, fold, n, pos, auc, ap, seconds))
-        oof.setdefault(recipe.name, []).append(scored)
+        row = (recipe.name, fold, n, pos, auc, ap, seconds)
+        rows.append(row if isinstance(feature_set, str) else (fs, *row))
+        oof.setdefault(recipe.name if isinstance(feature_set, str) else (fs, recipe.name), []).append(scored)
     return rows, oof
 
 
@@ -374,10 +377,7 @@ def compare_candidates(spark: SparkSession, data_dir: str, ledger_path: str | No
     from lendscope.sources.sinks import upsert_versioned
 
     data = model_data(Tables(spark, data_dir))
-    rows = []
-    for feature_set in (ENGINEERED, RAW_ONLY):
-        cv, _ = cross_validation(data, CANDIDATES, feature_set)
-        rows += [(feature_set, *r) for r in cv]
+    rows, _ = cross_validation(data, CANDIDATES, [ENGINEERED, RAW_ONLY])
     cv_df = spark.createDataFrame(rows, "feature_set string, " + CV_SCHEMA)
     per = cv_df.groupBy("model", "feature_set").agg(
         F.avg("roc_auc").alias("mean_roc_auc"),
