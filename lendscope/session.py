@@ -24,6 +24,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (request de-duplication, weekly score buckets) lives on
+        # disk in RocksDB rather than on the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
