@@ -20,3 +20,11 @@ def test_partition_count_does_not_change_results(spark, data_root, job):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("job", [features.historical_features, features.training_feature_matrix,
+                                 quality.column_profile, evaluation.threshold_sweep])
+def test_no_python_in_the_plan(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert python_node not in plan
