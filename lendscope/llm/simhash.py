@@ -7,10 +7,11 @@ d - m + 1. Two fingerprints within d bits then lie within t_i bits in some parti
 threshold of -1 leaves a partition out. The thresholds are the ones with the fewest
 expected candidates, found by dynamic programming on statistics of all fingerprints.
 
-Fingerprints that share no partition bucket with another have no partner. The others are
-verified through midpoints: two fingerprints are within d bits exactly when some 64-bit
-value lies within half of d from each. A midpoint has few neighbours (65 for d = 2), so
-links stay in proportion to the fingerprints however large a group of near copies is.
+Fingerprints that meet in a bucket of some partition are verified bit by bit, pair by pair
+where few meet. Where many do, as in a large group of near copies, pairs would grow with the
+square of the group; these go through midpoints: two fingerprints are within d bits exactly
+when some 64-bit value lies within half of d from each. A midpoint has few neighbours (65
+for d = 2), so the links stay in proportion to the fingerprints. Both ways are exact.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SEED = 42
 BITS = 64
+#: Fingerprints in a bucket that are compared pair by pair; a larger bucket goes through midpoints.
+COMPARED = 64
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -164,18 +167,27 @@ def _probes(part: int, bits: list[int], threshold: int) -> Column:
         (f["distance"] == 0).cast("int").alias("own")))
 
 
-def with_candidates(distinct: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
-    """The fingerprints that meet another one in a bucket of some partition."""
+def shared_buckets(distinct: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
+    """(part, value, fp, n) of the buckets where a fingerprint meets another one; n is how many meet."""
     probes = F.flatten(F.array(*[_probes(i, bits, t) for i, (bits, t) in enumerate(plan)]))
     rows = distinct.select("fp", F.explode(probes).alias("p")).select("fp", "p.*")
-    shared = rows.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("own")).filter(
-        "n > 1 and own > 0").select("part", "value")
-    return rows.join(shared, ["part", "value"], "left_semi").select("fp").distinct()
+    sizes = rows.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("owners")).filter(
+        "n > 1 and owners > 0").select("part", "value", "n")
+    return rows.drop("own").join(sizes, ["part", "value"])
+
+
+def compared_links(buckets: DataFrame, max_distance: int) -> DataFrame:
+    """All pairs (a, b) within ``max_distance`` bits that share a bucket; for small buckets."""
+    members = buckets.groupBy("part", "value").agg(F.collect_list("fp").alias("m"))
+    near = lambda a: F.transform(
+        F.filter("m", lambda b: (b > a) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)),
+        lambda b: F.struct(a.alias("a"), b.alias("b")))
+    return members.select(F.explode(F.flatten(F.transform("m", near))).alias("p")).select("p.*").distinct()
 
 
 def links_within(candidates: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b) that connect exactly the fingerprints which pairs within
-    ``max_distance`` bits connect."""
+    ``max_distance`` bits connect, found through midpoints."""
     near, far = max_distance // 2, (max_distance + 1) // 2
     around = candidates.select("fp", F.explode(_flips(list(range(BITS)), far)).alias("f")).select(
         F.col("fp").bitwiseXOR(F.col("f.flip")).alias("midpoint"),
@@ -199,7 +211,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct = stored(prints.groupBy("fp").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
     rows, both = bit_statistics(distinct)
     plan = search_plan(rows, both, max_distance)
-    components = connected_components(links_within(with_candidates(distinct, plan), max_distance))
+    buckets = stored(shared_buckets(distinct, plan), "shared-buckets")
+    crowded = buckets.filter(F.col("n") > COMPARED).select("fp").distinct()
+    links = compared_links(buckets.filter(F.col("n") <= COMPARED), max_distance).unionByName(
+        links_within(crowded, max_distance))
+    components = connected_components(links)
     rooted = distinct.join(components, distinct.fp == components.node, "left").select(
         "fp", "least_id", F.coalesce("root", "fp").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
