@@ -26,7 +26,7 @@ FEATURES = BUCKETS + REPEAT_MARKS
 #: Run of words that counts as repetition when it comes again.
 REPEAT_WORDS = 4
 #: Most training texts the model is fitted on; as many again, at most, set its probabilities.
-FIT_ROWS = 8000
+FIT_ROWS = 4000
 THRESHOLD = 0.3
 
 
@@ -130,8 +130,8 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
                 fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on rows with a text and a label of 0 or 1; rows with another label are left out.
 
-    All rows count towards the n-gram ratios. The ``fit_rows`` rows that come first in the
-    order of their texts' hashes fit the model, and the next ``fit_rows`` its probabilities.
+    All rows count towards the n-gram ratios. Of the 2 x ``fit_rows`` rows that come first in
+    the order of their texts' hashes, half fit the model and half its probabilities.
     With one class only, every text gets that class's share with a little doubt.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,11 +161,14 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
             "feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow().to_batches():
         counts[:, batch.column(0).to_numpy()] = batch.column(1).to_numpy(), batch.column(2).to_numpy()
 
-    sample = rows.orderBy("place", "label").limit(2 * fit_rows).collect()
+    # The order is settled on the short column alone; only the chosen rows come with their features.
+    last = rows.select("place").orderBy("place").limit(2 * fit_rows).agg(F.max("place")).first()[0]
+    sample = rows.filter(F.col("place") <= F.lit(last)).limit(2 * fit_rows).collect()
+    sample.sort(key=lambda r: (r.place, r.label))
     found = [np.frombuffer(r.found, np.int32) for r in sample]
     labels = np.array([r.label for r in sample])
     ratios = log_count_ratios(counts[1], counts[0])
-    # Every other row fits the model when there are fewer than it may take.
+    # Every other row fits the model, the rest its probabilities.
     fit, check = (slice(0, None, 2), slice(1, None, 2))
     if len(set(labels[fit])) < 2 or len(set(labels[check])) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2)
