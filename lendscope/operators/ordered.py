@@ -4,7 +4,7 @@ Exact medians, quartiles, ROC-AUC, average precision and Wasserstein distances
 all need running totals in value order. A window partitioned only by the group
 (a column name, a model, a side) would put every row of a large group in one
 task. Instead the rows are range-partitioned on (group, value) into buckets;
-each bucket computes its running totals locally, and a small table of per-bucket
+each bucket (stored, so that every use sees the same buckets) computes its running totals locally, and a small table of per-bucket
 totals (groups x buckets rows) supplies each bucket's offset. The input is
 usually already reduced to one row per distinct value with counts as weights.
 """
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.session import shared_dir
+
 _BUCKET = "_bucket"
 
 
@@ -38,9 +40,12 @@ def running_sums(
     * ``next_<order>`` - the next value of ``order`` in the group, NULL for the last.
     """
     order_col = F.col(order).desc() if descending else F.col(order).asc()
+    # Range bounds come from a sample, so two runs of the same partitioning can differ. The
+    # bucketed rows are stored once, and offsets and local totals both read those.
+    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(_buckets(df, buckets), *[F.col(c) for c in by], order_col).withColumn(
         _BUCKET, F.spark_partition_id()
-    )
+    ).checkpoint(eager=True)
 
     # One row per (group, bucket): its totals and its first value in order.
     first_value = F.max(order) if descending else F.min(order)
