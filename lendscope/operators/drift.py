@@ -39,7 +39,7 @@ def wasserstein(per_value: DataFrame, by: list[str], value: str, std_floor: floa
     """
     ranked = running_sums(per_value, by, value, ["nb", "nc"])
     v = F.col(value).cast("double")
-    gap = F.abs(F.col("cum_nb") / F.col("total_nb") - F.col("cum_nc") / F.col("total_nc"))
+    gap = F.abs(F.try_divide("cum_nb", "total_nb") - F.try_divide("cum_nc", "total_nc"))
     step = F.col(f"next_{value}").cast("double") - v
     grouped = ranked.groupBy(*by).agg(
         F.first("total_nb").alias("baseline_rows"),
@@ -49,8 +49,8 @@ def wasserstein(per_value: DataFrame, by: list[str], value: str, std_floor: floa
         F.sum(F.col("nb") * v * v).alias("_s2"),
     )
     nb = F.col("baseline_rows").cast("double")
-    mean = F.col("_s1") / nb
-    var = F.greatest(F.col("_s2") / nb - mean * mean, F.lit(0.0))
+    mean = F.try_divide(F.col("_s1"), nb)
+    var = F.greatest(F.try_divide(F.col("_s2"), nb) - mean * mean, F.lit(0.0))
     std = F.sqrt(var) if baseline_std is None else F.lit(float(baseline_std))
     ok = (F.col("baseline_rows") > 0) & (F.col("current_rows") > 0)
     return grouped.select(
@@ -64,8 +64,8 @@ def jensen_shannon(per_value: DataFrame, by: list[str]) -> DataFrame:
     """Jensen-Shannon distance per group from (by..., value, nb, nc) rows."""
     totals = per_value.groupBy(*by).agg(F.sum("nb").alias("baseline_rows"), F.sum("nc").alias("current_rows"))
     joined = per_value.join(totals, by)
-    p = F.col("nb") / F.col("baseline_rows")
-    q = F.col("nc") / F.col("current_rows")
+    p = F.try_divide("nb", "baseline_rows")
+    q = F.try_divide("nc", "current_rows")
     m = (p + q) / F.lit(2.0)
     term = (F.when(p > 0, p * F.log(p / m)).otherwise(F.lit(0.0))
             + F.when(q > 0, q * F.log(q / m)).otherwise(F.lit(0.0)))

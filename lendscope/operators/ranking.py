@@ -31,6 +31,11 @@ def score_counts(scored: DataFrame, by: list[str], label: str, score: str) -> Da
     )
 
 
+def _total(count: Column) -> Column:
+    """The sum of counts, 0 for an empty set."""
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
 def roc_auc(counts: DataFrame, by: list[str]) -> DataFrame:
     """Share of (positive, negative) pairs ranked correctly, ties counting one half.
 
@@ -39,9 +44,9 @@ def roc_auc(counts: DataFrame, by: list[str]) -> DataFrame:
     ranked = running_sums(counts, by, "score", ["neg"])
     below = F.col("cum_neg") - F.col("neg")
     grouped = ranked.groupBy(*by).agg(
-        F.sum(F.col("pos") + F.col("neg")).alias("rows"),
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
+        _total(F.col("pos") + F.col("neg")).alias("rows"),
+        _total(F.col("pos")).alias("positives"),
+        _total(F.col("neg")).alias("negatives"),
         F.sum(F.col("pos").cast("double") * (below.cast("double") + F.col("neg").cast("double") / F.lit(2.0)))
         .alias("_concordant"),
     )
@@ -60,8 +65,8 @@ def average_precision(counts: DataFrame, by: list[str]) -> DataFrame:
     with_rows = counts.withColumn("n", F.col("pos") + F.col("neg"))
     ranked = running_sums(with_rows, by, "score", ["pos", "n"], descending=True)
     grouped = ranked.groupBy(*by).agg(
-        F.sum("n").alias("rows"),
-        F.sum("pos").alias("positives"),
+        _total(F.col("n")).alias("rows"),
+        _total(F.col("pos")).alias("positives"),
         F.sum(F.col("pos").cast("double") * F.col("cum_pos").cast("double") / F.col("cum_n").cast("double"))
         .alias("_weighted"),
     )
@@ -133,7 +138,7 @@ def confusion(scored: DataFrame, by: list[str], label: str, score: str, threshol
     return grouped.select(
         *by, F.lit(float(threshold)).alias("threshold"), "rows", "tn", "fp", "fn", "tp",
         m["precision"].alias("precision"), m["recall"].alias("recall"), m["f1"].alias("f1"),
-        ((F.col("tp") + F.col("fp")).cast("double") / F.col("rows").cast("double")).alias("flagged_rate"),
+        F.try_divide((F.col("tp") + F.col("fp")).cast("double"), F.col("rows").cast("double")).alias("flagged_rate"),
     )
 
 
