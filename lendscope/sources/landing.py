@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -89,16 +90,22 @@ def land_table(spark: SparkSession, source: str, name: str, target: str) -> dict
         F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name) if f.name in doubles else F.col(f.name)
         for f in df.schema.fields
     ])
-    cleaned.write.mode("errorifexists").parquet(posixpath.join(target, "data"))
+    # Every attempt has its own folder; the manifest names the one that counts.
+    attempt = f"data-{uuid.uuid4().hex}"
+    cleaned.write.mode("errorifexists").parquet(posixpath.join(target, attempt))
     metrics = obs.get
     manifest = {"table_name": name, "row_count": int(metrics["rows"]), "column_count": len(df.columns),
-                "nan_nulled": int(metrics["nan"])}
+                "nan_nulled": int(metrics["nan"]), "data": attempt}
     _write_text(spark, manifest_path, json.dumps(manifest))
     return manifest
 
 
 def landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(landing_dir, name, "data"))
+    target = posixpath.join(landing_dir, name)
+    manifest = _read_text(spark, posixpath.join(target, _MANIFEST))
+    if manifest is None:
+        raise LandingError(f"{name}: not landed under {landing_dir}")
+    return spark.read.parquet(posixpath.join(target, json.loads(manifest)["data"]))
 
 
 def land_all(spark: SparkSession, source_dir: str, landing_dir: str, names: list[str] | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ def test_landing_resumes_and_reports_the_same(spark, data_root):
     first = sorted(land_all(spark, source, target, ["bureau", "prediction_log"]).collect())
     again = sorted(land_all(spark, source, target, ["bureau", "prediction_log"]).collect())
     assert first == again
-    landed = spark.read.parquet(os.path.join(target, "bureau", "data"))
+    landed = landed_table(spark, target, "bureau")
     assert landed.count() == [r for r in first if r.table_name == "bureau"][0].row_count
     assert landed.filter(F.isnan("AMT_CREDIT_SUM_DEBT")).count() == 0
 
