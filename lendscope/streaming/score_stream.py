@@ -1,9 +1,9 @@
 """Continuous scoring of requests as they arrive.
 
-The request stream (declared schema) is de-duplicated on ``request_id`` inside an
-event-time watermark wide enough for copies that arrive days late, so each
-request is scored once while the de-duplication state stays bounded. Each
-micro-batch is scored with the current model: 'score' requests look up the
+The request stream (declared schema) holds copies of requests, some arriving days
+late. Each micro-batch leaves out the requests that already have a result, looked up
+among the results of the same span of event time; so each request is scored once,
+however late it is, and the stream keeps no state. The rest is scored with the current model: 'score' requests look up the
 feature store, 'apply' requests are validated and mapped from their form. Invalid
 requests are quarantined with their reasons. Results are appended per
 micro-batch exactly once (``sinks.commit_batch``), and the query checkpoint lets
@@ -24,7 +24,7 @@ from lendscope.plans import modeling
 from lendscope.plans.scoring import predict, score_applications
 from lendscope.plans.store import build_store, lookup
 from lendscope.session import job_dir
-from lendscope.sources.sinks import commit_batch, current_version, read_batches
+from lendscope.sources.sinks import commit_batch, commit_version, current_version, next_version, read_batches
 from lendscope.sources.tables import ID, Tables
 from lendscope.streaming.sources import read_stream
 
@@ -33,8 +33,6 @@ RESULT_SCHEMA = (
     "is_high_risk boolean, threshold double, error string"
 )
 QUARANTINE_SCHEMA = "request_id string, received_at timestamp, payload string, reasons array<string>"
-# Copies of a request arrive up to three days after it was sent; keep one more day of margin.
-DUPLICATE_HORIZON = "4 days"
 
 
 class ModelRegistry:
@@ -47,13 +45,9 @@ class ModelRegistry:
         self._model: PipelineModel | None = None
 
     def publish(self, model: PipelineModel) -> int:
-        version = (current_version(self.spark, self.path) or 0) + 1
-        target = os.path.join(self.path, f"v={version}")
-        model.save(target)
-        fs_marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            os.path.join(self.path, f"_COMMITTED.{version}"))
-        fs = fs_marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(fs_marker, False).close()
+        version = next_version(self.spark, self.path)
+        model.save(os.path.join(self.path, f"v={version}"))
+        commit_version(self.spark, self.path, version)
         return version
 
     def current(self) -> PipelineModel:
@@ -90,19 +84,32 @@ def score_micro_batch(batch: DataFrame, model: PipelineModel, store: DataFrame,
     return results, quarantined
 
 
+def unanswered(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """Requests without a result yet. Copies of a request carry the same event time, so only
+    results from the requests' own span of time are read."""
+    low, high = requests.agg(F.min("event_time"), F.max("event_time")).first()
+    if low is None:
+        return requests
+    answered = results.filter(F.col("event_time").between(F.lit(low), F.lit(high))).select("request_id")
+    return requests.join(answered, "request_id", "left_anti")
+
+
 def run_score_stream(spark: SparkSession, data_dir: str, registry: ModelRegistry, store: DataFrame,
                      output_path: str, checkpoint_path: str, source_path: str | None = None,
                      max_files_per_trigger: int | None = None) -> None:
     """Process every request available now, then stop; rerun to pick up new arrivals."""
     requests = read_stream(spark, data_dir, "score_requests", max_files_per_trigger, source_path)
-    unique = requests.withWatermark("event_time", DUPLICATE_HORIZON).dropDuplicatesWithinWatermark(["request_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        results, quarantined = score_micro_batch(batch, registry.current(), store)
-        commit_batch(quarantined, os.path.join(output_path, "quarantine"), batch_id)
-        commit_batch(results, os.path.join(output_path, "results"), batch_id)
-
-    query = (unique.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
+        fresh = unanswered(batch.dropDuplicates(["request_id"]), stream_results(spark, output_path)).persist()
+        try:
+            results, quarantined = score_micro_batch(fresh, registry.current(), store)
+            commit_batch(quarantined, os.path.join(output_path, "quarantine"), batch_id)
+            commit_batch(results, os.path.join(output_path, "results"), batch_id)
+        finally:
+            fresh.unpersist()
+
+    query = (requests.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
