@@ -19,6 +19,7 @@ from lendscope.functions.columns import (
     NOT_APPLICABLE_DAYS,
     safe_divide,
 )
+from lendscope.session import shared_dir
 from lendscope.sources.tables import ID, LABEL, Tables
 
 # Derived application columns, in output order.
@@ -416,22 +417,32 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+class GrainBroken(RuntimeError):
+    pass
+
+
+def matrix_grain(applications: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Rows before and after, distinct keys after, and whether all three agree.
+
+    The matrix is stored first: counting it as a plan would let the optimizer leave out the
+    very joins that could add rows. Raises ``GrainBroken`` when they do not agree.
+    """
+    shared_dir(matrix.sparkSession)
+    built = matrix.checkpoint(eager=True)
+    before = applications.count()
+    after, keys = built.agg(F.count(F.lit(1)), F.count_distinct(ID)).first()
+    if not before == after == keys:
+        raise GrainBroken(f"{before} applications became {after} feature rows with {keys} distinct ids")
+    return matrix.sparkSession.createDataFrame(
+        [(before, after, keys, True)],
+        "rows_before bigint, rows_after bigint, distinct_keys_after bigint, passed boolean")
+
+
 def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before and after building the training feature matrix, and key uniqueness."""
+    """Prove that building the training feature matrix neither adds nor loses applications."""
     t = Tables(spark, data_dir)
     apps = t["application_train"]
-    before = apps.agg(F.count(F.lit(1)).alias("v")).select(F.lit("before").alias("m"), "v")
-    matrix = feature_matrix(t, apps)
-    after = matrix.agg(F.count(F.lit(1)).alias("v")).select(F.lit("after").alias("m"), "v")
-    keys = matrix.agg(F.count_distinct(ID).alias("v")).select(F.lit("keys").alias("m"), "v")
-    out = before.union(after).union(keys).agg(
-        F.max(F.when(F.col("m") == "before", F.col("v"))).alias("rows_before"),
-        F.max(F.when(F.col("m") == "after", F.col("v"))).alias("rows_after"),
-        F.max(F.when(F.col("m") == "keys", F.col("v"))).alias("distinct_keys_after"),
-    )
-    return out.withColumn(
-        "passed", (F.col("rows_before") == F.col("rows_after")) & (F.col("rows_after") == F.col("distinct_keys_after"))
-    )
+    return matrix_grain(apps, feature_matrix(t, apps))
 
 
 def requested_ids(score_requests: DataFrame) -> DataFrame:
