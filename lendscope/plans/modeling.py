@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +40,8 @@ HOLDOUT_SHARE = 0.2
 FOLDS = 5
 TRAIN, VALID = "train", "valid"
 PARALLEL_FITS = 8
-# Iterative learners run a Spark job per step, so a training set gets one
-# partition per this many rows: small sets are not split into tasks that only
-# add scheduling overhead, large ones still spread over the cluster.
-ROWS_PER_TRAINING_PARTITION = 200_000
+#: Encoded rows (one short vector each) that one task of an iterative learner passes over.
+ENCODED_ROWS_PER_TASK = 50_000
 
 log = logging.getLogger(__name__)
 
@@ -244,19 +242,34 @@ class Fitted:
         return self.model.stages[0]
 
 
+def without_summary(spark: SparkSession, learned: Model) -> Model:
+    """The model without its training summary.
+
+    A summary holds the session, which tasks cannot be sent once it has observed a query.
+    Saving and loading leaves it out.
+    """
+    if not getattr(learned, "hasSummary", False):
+        return learned
+    path = job_dir(spark, "fitted")
+    learned.save(path)
+    return type(learned).load(path)
+
+
 def fit(recipe: Recipe, train: DataFrame, numeric: list[str], categorical: list[str]) -> Fitted:
     """Fit a fresh model, preprocessing included, on ``train`` only."""
     if recipe.kind == "prior":
         rate = train.agg(F.avg("label")).first()[0]
         return Fitted(recipe, None, float(rate) if rate is not None else 0.0)
     weighted, n = with_weights(train, recipe.weighting)
-    weighted = weighted.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
     prep = Preprocessor(numericCols=numeric, categoricalCols=categorical, outputCol="features").fit(weighted)
     # The learner passes over its input many times: encode once and keep the
     # encoded rows (three columns) for the duration of the fit.
-    encoded = prep.transform(weighted).select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    # Each of its passes is a job, so tasks get a fair amount of rows; their order is fixed.
+    tasks = math.ceil(n / ENCODED_ROWS_PER_TASK) or 1
+    encoded = prep.transform(weighted).select(ID, "features", "label", "weight").repartition(
+        tasks, ID).sortWithinPartitions(ID).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        learned = recipe.classifier(n).fit(encoded)
+        learned = without_summary(train.sparkSession, recipe.classifier(n).fit(encoded))
     finally:
         encoded.unpersist()
     return Fitted(recipe, PipelineModel(stages=[prep, learned]))
@@ -401,7 +414,7 @@ def train_final(data: ModelData, path: str, recipe: Recipe = BOOSTED) -> tuple[F
     fitted = fit(recipe, data.development(), data.numeric, data.categorical)
     fitted.model.save(path)
     reloaded = PipelineModel.load(path)
-    probe = data.holdout().limit(50)
+    probe = data.development()
     a = Fitted(recipe, fitted.model).score(probe).select(ID, F.col("probability").alias("a"))
     b = Fitted(recipe, reloaded).score(probe).select(ID, F.col("probability").alias("b"))
     if a.join(b, ID).filter(F.abs(F.col("a") - F.col("b")) > 1e-12).limit(1).count():
