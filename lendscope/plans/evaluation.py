@@ -256,7 +256,7 @@ def leaderboard(t: Tables) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Score each logged model version and source and upsert into the experiment ledger."""
-    board = leaderboard(Tables(spark, data_dir))
+    board = leaderboard(Tables(spark, data_dir)).checkpoint(eager=True)
     path = ledger_path or os.path.join(job_dir(spark, "ledger"), "experiments")
     upsert_versioned(board, path, ["model_version", "source"])
     return board

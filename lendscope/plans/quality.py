@@ -378,7 +378,8 @@ def table_inventory_from_profiles(docs: DataFrame) -> DataFrame:
 def quality_scorecard_from_profiles(docs: DataFrame) -> DataFrame:
     cols = profile_columns(docs)
     worst_w = Window.partitionBy("table_name").orderBy(F.col("null_pct").desc(), F.col("position").asc())
-    worst = cols.filter(F.col("null_pct") > 0).withColumn("_r", F.row_number().over(worst_w)).filter(
+    # A few NULLs in very many rows have a rounded share of 0, so their count decides.
+    worst = cols.filter(F.col("null_count") > 0).withColumn("_r", F.row_number().over(worst_w)).filter(
         F.col("_r") == 1).select("table_name", F.col("column_name").alias("worst_missing_column"),
                                  F.col("null_pct").alias("_worst_pct"))
     consts = cols.groupBy("table_name").agg(
