@@ -25,6 +25,8 @@ REPEAT_MARKS = 5
 FEATURES = BUCKETS + REPEAT_MARKS
 #: Run of words that counts as repetition when it comes again.
 REPEAT_WORDS = 4
+#: Most labelled documents that training uses at all; all of them count towards the ratios.
+LABELLED_ROWS = 20_000
 #: Most training texts the model is fitted on; as many again, at most, set its probabilities.
 FIT_ROWS = 4000
 THRESHOLD = 0.3
@@ -199,11 +201,14 @@ def held_out(id_col: str):
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on the documents that have a quality label and are not held out."""
+    """Fit on documents that have a quality label and are not held out, LABELLED_ROWS at most,
+    chosen by a hash of their ids."""
     known = labels.select(F.col("doc_id").alias("_labelled"), F.col("quality").alias("_quality")).filter(
-        ~held_out("_labelled"))
+        ~held_out("_labelled") & F.col("_quality").isin(0, 1)).orderBy(
+        F.xxhash64("_labelled"), "_labelled", "_quality").limit(LABELLED_ROWS)
     learned = docs.filter(~held_out("doc_id")).select("doc_id", "text").join(
-        known, F.col("doc_id") == F.col("_labelled"))
+        # Bounded by LABELLED_ROWS, so the texts stay where they are.
+        F.broadcast(known), F.col("doc_id") == F.col("_labelled"))
     return fit_quality(learned, label_col="_quality")
 
 
