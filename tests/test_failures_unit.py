@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendscope.plans import quality
 from lendscope.plans.store import GrainError, checked
-from lendscope.sources.landing import LandingError, land_all
+from lendscope.sources.landing import LandingError, land_all, landed as landed_table
 
 
 def test_landing_fails_on_missing_declared_column(spark, data_root):
