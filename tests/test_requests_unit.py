@@ -1,8 +1,11 @@
 """Request validation and mapping on payloads made up for these tests."""
 
 import json
+import os
 
+from lendscope.plans import scoring
 from lendscope.plans.scoring import to_raw, validated
+from lendscope.sources.sinks import read_versioned
 
 # Made-up new-applicant form, valid as written.
 GOOD = {
@@ -81,3 +84,10 @@ def test_latin1_sheet(spark, tmp_path):
     (folder / "d.csv").write_bytes("column_name,description\nAMT,Montant réglé\n".encode("latin-1"))
     row = read_delimited(spark, str(folder), "column_name string, description string", encoding="ISO-8859-1").first()
     assert row.description == "Montant réglé"
+
+
+def test_invalid_requests_are_quarantined(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = scoring.validate_requests(spark, folder, str(tmp_path / "quarantine")).filter("not valid").collect()
+    stored = read_versioned(spark, str(tmp_path / "quarantine")).collect()
+    assert rows and {(r.request_id, *r.reasons) for r in rows} == {(r.request_id, *r.reasons) for r in stored}
