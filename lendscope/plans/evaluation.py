@@ -262,14 +262,22 @@ def model_leaderboard(spark: SparkSession, data_dir: str, ledger_path: str | Non
     return board
 
 
+def label_correlation(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Pearson correlation of each feature with the label over the rows that have both."""
+    measures = []
+    for c in features:
+        x = F.when(F.col(LABEL).isNotNull(), F.col(c).cast("double"))
+        y = F.when(F.col(c).isNotNull(), F.col(LABEL).cast("double"))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        measures.append(F.struct(F.lit(c).alias("feature"), F.count(y).alias("rows"),
+                                 F.when(varies, F.corr(x, y)).alias("r")))
+    return rows.agg(F.array(*measures).alias("m")).select(F.inline("m"))
+
+
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of chosen features with the default label."""
     t = Tables(spark, data_dir)
-    fm = feature_matrix(t, t["application_train"])
-    pairs = pairwise_correlations(fm, CORRELATION_FEATURES, targets=[LABEL])
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(CORRELATION_FEATURES)], "feature string, _pos int")
-    return names.join(pairs.select(F.col("column_a").alias("feature"), "rows", "r"), "feature", "left").select(
-        "feature", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "r")
+    return label_correlation(feature_matrix(t, t["application_train"]), CORRELATION_FEATURES)
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str, limit: float = 0.85, k: int = 10) -> DataFrame:
