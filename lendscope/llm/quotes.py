@@ -110,15 +110,20 @@ def reply_conversations(messages: DataFrame, id_col: str = "message_id", sent_co
     links = stored(parsed.select("id").join(replies, "id", "left").select(
         "id", "reply_to", F.coalesce("reply_to", "id").alias("root"),
         F.col("reply_to").isNotNull().cast("bigint").alias("depth")), "reply-links")
-    while True:
-        # Every message jumps to where its present root has got, so the way left halves each time.
-        ahead = links.filter("root != id").select(
-            F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        if links.filter("root != id").join(ahead, "root", "left_semi").isEmpty():
-            break
-        links = stored(links.join(ahead, "root", "left").select(
+    done, moving = links.filter("root = id"), links.filter("root != id")
+    while not moving.isEmpty():
+        # Every message still on its way jumps to where its present root has got, so the way left
+        # halves each time. Messages that have arrived are only looked up.
+        ahead = done.filter("root != id").withColumn("arrived", F.lit(True)).unionByName(
+            moving.withColumn("arrived", F.lit(False))).select(
+            F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), "arrived")
+        moved = stored(moving.join(ahead, "root", "left").select(
             "id", "reply_to", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "reply-links")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("arrived", F.lit(True)).alias("arrived")), "reply-links")
+        done = done.unionByName(moved.filter("arrived").drop("arrived"))
+        moving = moved.filter("not arrived").drop("arrived")
+    links = done
     order = ["conversation_id", "depth", "sent", id_col]
     return parsed.select("id", "sent", "body").join(links, "id").select(
         F.col("root").alias("conversation_id"), "depth", "sent", F.col("id").alias(id_col), "reply_to",

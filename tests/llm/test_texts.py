@@ -87,3 +87,10 @@ def test_pipeline_runs_through(spark, data_root, part):
     for name, stage in corpus_pipeline.STAGES[1:4]:
         assert stage(spark, docs.limit(0), folder).columns == docs.columns, name
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() > 100
+
+
+def test_long_reply_chains_reach_their_first_message(spark):
+    # Made-up messages, each quoting the one before it; every twentieth begins a conversation.
+    texts = [(i, i, f"> note {i - 1}\nnote {i}" if i % 20 else f"note {i}") for i in range(33)]
+    rows = reply_conversations(spark.createDataFrame(texts, "message_id bigint, sent bigint, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.depth) for r in rows} == {i: (i // 20 * 20, i % 20) for i in range(33)}
