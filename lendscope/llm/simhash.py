@@ -33,6 +33,7 @@ SEED = 42
 BITS = 64
 #: Fingerprints in a bucket that are compared pair by pair; a larger bucket goes through midpoints.
 COMPARED = 64
+ROOT = "_root"
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -200,11 +201,13 @@ def links_within(candidates: DataFrame, max_distance: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row per input row: ``id_col``, fingerprint (16 hex digits), component_id.
+    """One row per input row: ``id_col``, fingerprint (16 hex digits), component_id, TEXT_KEY, ROOT.
 
     component_id is the smallest id that can be reached over links of at most
     ``max_distance`` differing bits. NULL and empty texts have fingerprint zero and link
     like any other; a NULL id is never a component's smallest unless it has no other.
+    Components can share a component_id where ids are NULL or repeated; ROOT, the smallest
+    fingerprint, tells them apart.
     Repeated rows give repeated results, an empty table an empty one.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
@@ -219,21 +222,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = distinct.join(components, distinct.fp == components.node, "left").select(
         "fp", "least_id", F.coalesce("root", "fp").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = rooted.join(least, "root").select("fp", "component_id")
+    named = rooted.join(least, "root").select("fp", "component_id", F.col("root").alias(ROOT))
     return prints.join(named, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id",
-        TEXT_KEY)
+        TEXT_KEY, ROOT)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all columns.
-    Of rows that share that id, the one with the smallest text key stays."""
-    groups = near_duplicates(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(
-        F.min(TEXT_KEY).alias(TEXT_KEY))
+    Of rows that share that id, the one with the smallest text key stays; a NULL id comes last."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", TEXT_KEY))
+    kept = near_duplicates(docs).groupBy(ROOT).agg(first.alias("first")).select("first.doc_id", f"first.{TEXT_KEY}")
     return keep_rows(docs, kept)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document of the corpus."""
-    return near_duplicates(table(spark, data_dir, "documents")).drop(TEXT_KEY)
+    return near_duplicates(table(spark, data_dir, "documents")).drop(TEXT_KEY, ROOT)

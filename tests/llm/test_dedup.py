@@ -65,6 +65,15 @@ def test_near_duplicates_match_brute_force(spark, rows):
     assert drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).count() == len(set(root))
 
 
+def test_each_near_duplicate_group_keeps_one_row(spark):
+    # Made-up texts: three groups without any id, and two groups whose smallest id is the same.
+    a, b, c, d, e = (made_up(np.random.default_rng(seed), 60) for seed in range(5))
+    rows = [(None, a), (None, a), (None, b), (None, c), (1, d), (2, d), (1, e), (3, e)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in [
+        (None, a), (None, b), (None, c), (1, d), (1, e)])
+
+
 def test_thresholds_add_up_at_least_cost():
     cost, chosen = allocate([[0, 5, 50], [0, 1, 90], [0, 2, 3]], 0)
     assert (cost, chosen) == (4, [-1, 0, 1])
