@@ -4,8 +4,8 @@ A byte-pair tokenizer treats every pre-token (a word, a run of digits or signs)
 by itself, so a text's ids are its pre-tokens' ids in a row. Most words repeat,
 so the encoder remembers the ids of each space-delimited chunk, and of each
 pre-token, and only asks the tokenizer's model about pre-tokens it has not seen.
-The result equals encoding the whole text; strings of special tokens count as
-ordinary text.
+The result equals encoding the whole text with the tokenizer's default settings: a
+string that the tokenizer file lists as an added token gets that token's one id.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Callable
 
 #: Chunks and pre-tokens remembered per worker (about 200 bytes each). A full memory
 #: is emptied, which only costs time.
@@ -60,6 +61,7 @@ class ChunkEncoder:
         self._lowers = "Lowercase" in json.dumps(spec["normalizer"])
         self._split = regex.compile(_pattern(spec["pre_tokenizer"])).findall
         self._letters = _byte_letters()
+        self._added, self._split_added = _added_tokens(spec)
         self._words: dict[str, bytes] = {}
         self._chunks = _Chunks(self)
 
@@ -69,6 +71,14 @@ class ChunkEncoder:
         if len(self._words) + len(self._chunks) > REMEMBERED:
             self._words.clear()
             self._chunks.clear()
+        if any(token in text for token in self._added):
+            return b"".join(self._added.get(part) or self._encode_plain(part) for part in self._split_added(text))
+        return self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
+        if not text:
+            return b""
         if _SPACE_RUN.search(text):
             return b"".join(map(self.encode_chunk, _BEFORE_SINGLE_SPACE.split(text)))
         # A chunk stands for itself with the space before it; one after a line break keeps the break.
@@ -100,6 +110,16 @@ class _Chunks(dict):
         return ids
 
 
+def _added_tokens(spec: dict) -> tuple[dict[str, bytes], Callable[[str], list[str]]]:
+    """The packed id of each added token, and a function that cuts a text around them."""
+    tokens = spec["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in tokens):
+        raise ValueError("expected added tokens that stand for exactly their own string")
+    longest_first = sorted((t["content"] for t in tokens), key=len, reverse=True)
+    return ({t["content"]: _packed([t["id"]]) for t in tokens},
+            re.compile(f"({'|'.join(map(re.escape, longest_first))})").split)
+
+
 def _pattern(pre_tokenizer: dict) -> str:
     steps = pre_tokenizer.get("pretokenizers", [pre_tokenizer])
     if steps[-1]["type"] == "ByteLevel" and not steps[-1]["add_prefix_space"]:

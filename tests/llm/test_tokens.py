@@ -17,13 +17,12 @@ from lendscope.llm.tokens import encoder_for, tokenizer_path
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TEXTS = ["", None, "Hello  there\n\nyou're  12 ", "a " * 3000, " x\ty\x1cz", "Ünï çode 界 <|endoftext|>", "same", "same"]
+PARTS = " \n\t\x1c\x85  aBé́界12.,'s!<|>"
 SCHEMA = "doc_id bigint, text string, piece string, id int"
 
 
 def plain_ids(name, text):
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer_path(name)).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
@@ -35,10 +34,9 @@ def docs(spark):
 @pytest.mark.parametrize("name", FILES)
 def test_chunked_ids_equal_whole_text_ids(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
 
     @settings(max_examples=300, deadline=None)
-    @given(st.text(st.sampled_from(list(" \n\t\x1c\x85  aBé́界12.,'s!<|>")), max_size=25))
+    @given(st.lists(st.sampled_from([*PARTS, "<|endoftext|>", "<|startoftext|>"]), max_size=25).map("".join))
     def check(text):
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder_for(tokenizer_path(name)).encode(text), "<u4").tolist() == expected
@@ -46,6 +44,15 @@ def test_chunked_ids_equal_whole_text_ids(name):
     check()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_added_tokens_get_their_one_id(name):
+    # A made-up text that holds the end mark.
+    text = "One <|endoftext|><|endoftext|> two  <|ENDOFTEXT|> <|endoftext|>"
+    ids = np.frombuffer(encoder_for(tokenizer_path(name)).encode(text), "<u4").tolist()
+    assert ids == plain_ids(name, text)
+    assert ids.count(Tokenizer.from_file(tokenizer_path(name)).token_to_id("<|endoftext|>")) == 3
+
+
 def test_packing_is_gapless_and_complete(spark, docs):
     rows = pack_documents(docs, tokenizer_path(FILES[0]), 1, 64, items_per_task=3).collect()
     expected = []
