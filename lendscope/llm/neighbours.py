@@ -5,7 +5,8 @@ of the longest makes the nearest by inner product the nearest by distance, so k-
 The tree is fitted on a bounded sample; every vector is then filed under a leaf. A query
 walks the tree with a priority queue of the branches it passed by, and so visits leaves
 from the most to the least promising. How many it visits is calibrated: exact searches for
-a sample of queries tell how far the visits must widen to reach the wanted recall.
+a sample of queries tell how far the visits must widen to reach the wanted recall. A query
+whose leaves hold too few vectors visits more.
 
 Equal vectors are one entry with their smallest ids, and large leaves are split into
 blocks, so neither a very common vector nor a crowded region ends in one task.
@@ -55,10 +56,10 @@ class KMeansTree:
                 at[rows] = self.children[node][_distances(points[rows], self.centres[node]).argmin(axis=1)]
         return -1 - at
 
-    def visits(self, point: np.ndarray, most: int) -> list[int]:
-        """Up to ``most`` leaves, best bin first."""
-        queue, found = [(0.0, 0 if self.centres else -1)], []
-        while queue and len(found) < most:
+    def visits(self, point: np.ndarray, least: int, held: np.ndarray | None = None, wanted: int = 0) -> list[int]:
+        """``least`` leaves, best bin first, and more until they hold ``wanted`` ids; leaf j holds ``held[j]``."""
+        queue, found, ids = [(0.0, 0 if self.centres else -1)], [], 0
+        while queue and (len(found) < least or ids < wanted):
             _, node = heapq.heappop(queue)
             while node >= 0:
                 near = _distances(point[None], self.centres[node])[0]
@@ -68,6 +69,7 @@ class KMeansTree:
                         heapq.heappush(queue, (distance, int(self.children[node][i])))
                 node = int(self.children[node][best])
             found.append(-1 - node)
+            ids += 0 if held is None else int(held[-1 - node])
         return found
 
 
@@ -219,12 +221,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
              for q in np.column_stack((trial, np.zeros(len(trial))))]
     needed = np.sort([order[r.query][r.leaf] for r in _exact(filed, trial, k).collect()])
     visits = int(needed[int(np.ceil(target_recall * len(needed))) - 1]) + 1
+    # Leaves can be nearly empty, so each query goes on until it has seen enough ids.
+    held = np.zeros(tree.value.leaves, np.int64)
+    for leaf, ids in filed.groupBy("leaf").agg(F.sum(F.size("ids"))).collect():
+        held[leaf] = ids
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(batch.column(1))
             for i, q in enumerate(np.column_stack((points, np.zeros(len(points))))):
-                leaves = tree.value.visits(q, visits)
+                leaves = tree.value.visits(q, visits, held, k + 1)
                 same = pa.array(np.full(len(leaves), i))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(same), batch.column(1).take(same), pa.array(leaves, pa.int64())],

@@ -80,6 +80,15 @@ def test_neighbours_reach_the_recall(spark):
     assert nearest_neighbours(frame.limit(0), F.col("id") % 20 == 0).count() == 0
 
 
+def test_queries_in_small_leaves_get_all_their_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(500, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    # So low a recall is reached within the first leaf, which often holds fewer than 20 others.
+    found = nearest_neighbours(frame, F.col("id") % 5 == 0, target_recall=0.01).groupBy("query_id").count().collect()
+    assert len(found) == 100 and {r["count"] for r in found} == {20}
+
+
 @pytest.mark.parametrize("part", ["odd"])
 def test_pipeline_runs_through(spark, data_root, part):
     folder = os.path.join(data_root, part)
