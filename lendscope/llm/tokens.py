@@ -17,9 +17,14 @@ import sys
 from array import array
 from collections.abc import Callable
 
-#: Chunks and pre-tokens remembered per worker (about 200 bytes each). A full memory
-#: is emptied, which only costs time.
-REMEMBERED = 1_200_000
+#: Chunks and pre-tokens remembered per worker (about 200 bytes each). A full memory is
+#: emptied, which only costs time. Chunks differ more often than the pre-tokens they are
+#: made of, so they fill up first and come back cheaply from the pre-tokens.
+REMEMBERED_CHUNKS = 600_000
+REMEMBERED_WORDS = 1_500_000
+
+#: Longer pre-tokens are rare, and large, so they are not remembered.
+LONGEST_REMEMBERED = 200
 
 #: How a byte-level pre-tokenizer with its own pattern splits text.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -58,6 +63,7 @@ class ChunkEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.vocabulary_size = tokenizer.get_vocab_size(with_added_tokens=True)
+        self._tokens = tokenizer.get_vocab(with_added_tokens=True)
         self._lowers = "Lowercase" in json.dumps(spec["normalizer"])
         self._split = regex.compile(_pattern(spec["pre_tokenizer"])).findall
         self._letters = _byte_letters()
@@ -65,13 +71,15 @@ class ChunkEncoder:
         self._words: dict[str, bytes] = {}
         self._chunks = _Chunks(self)
 
-    def encode(self, text: str | None) -> bytes:
+    def encode(self, text: str | None, added_tokens: bool = True) -> bytes:
+        """Ids of a whole text. Without ``added_tokens``, their strings are plain text."""
         if not text:
             return b""
-        if len(self._words) + len(self._chunks) > REMEMBERED:
-            self._words.clear()
+        if len(self._chunks) > REMEMBERED_CHUNKS:
             self._chunks.clear()
-        if any(token in text for token in self._added):
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words.clear()
+        if added_tokens and any(token in text for token in self._added):
             return b"".join(self._added.get(part) or self._encode_plain(part) for part in self._split_added(text))
         return self._encode_plain(text)
 
@@ -87,18 +95,40 @@ class ChunkEncoder:
 
     def encode_chunk(self, chunk: str) -> bytes:
         """Ids of one chunk, pre-token by pre-token."""
-        if self._normalizer is not None:
-            chunk = chunk.lower() if self._lowers and chunk.isascii() else self._normalizer.normalize_str(chunk)
         words = self._words
         out = []
-        for word in self._split(chunk):
+        for word in self.pretokens(chunk):
             ids = words.get(word)
             if ids is None:
-                letters = word.encode("utf-8").decode("latin-1").translate(self._letters)
-                ids = words[word] = _packed([token.id for token in self._model.tokenize(letters)])
+                ids = _packed(self.pretoken_ids(word))
+                if len(word) <= LONGEST_REMEMBERED:
+                    words[word] = ids
             out.append(ids)
         return b"".join(out)
 
+    def pretokens(self, text: str) -> list[str]:
+        """The words, numbers and signs that are encoded by themselves, of a text without added tokens."""
+        if self._normalizer is not None:
+            text = text.lower() if self._lowers and text.isascii() else self._normalizer.normalize_str(text)
+        return self._split(text)
+
+    def pretoken_ids(self, word: str) -> list[int]:
+        letters = word.encode("utf-8").decode("latin-1").translate(self._letters)
+        return [token.id for token in self._model.tokenize(letters)]
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for, added tokens included."""
+        values = {letter: byte for byte, letter in self._letters.items()}
+        tokens = {i: token for token, i in self._tokens.items()}
+        return [bytes(values.get(c, ord(c)) for c in tokens[i]) for i in range(len(tokens))]
+
+    def around_added_tokens(self, text: str) -> tuple[list[str], int]:
+        """The parts of a text between added tokens, and the number of those tokens."""
+        if not any(token in text for token in self._added):
+            return [text], 0
+        parts = self._split_added(text)
+        return parts[::2], len(parts) // 2
+
 
 class _Chunks(dict):
     def __init__(self, encoder: ChunkEncoder):
@@ -106,7 +136,9 @@ class _Chunks(dict):
         self._encoder = encoder
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self[chunk] = self._encoder.encode_chunk(chunk if chunk[0] == "\n" else " " + chunk)
+        ids = self._encoder.encode_chunk(chunk if chunk[0] == "\n" else " " + chunk)
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self[chunk] = ids
         return ids
 
 
