@@ -29,7 +29,7 @@ LONGEST_REMEMBERED = 200
 #: How a byte-level pre-tokenizer with its own pattern splits text.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_SPACE_RUN = re.compile(r"\s\s|^\s|\s\Z")
+_SPACE_RUN = re.compile(r"\s\s|^[^\S ]|\s\Z")
 _BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 _encoders: dict[str, "ChunkEncoder"] = {}
@@ -87,10 +87,12 @@ class ChunkEncoder:
         """Ids of a text without added tokens."""
         if not text:
             return b""
-        if _SPACE_RUN.search(text):
-            return b"".join(map(self.encode_chunk, _BEFORE_SINGLE_SPACE.split(text)))
         # A chunk stands for itself with the space before it; one after a line break keeps the break.
-        first, *rest = text.replace("\n", " \n").split(" ")
+        if _SPACE_RUN.search(text):
+            first, *rest = _BEFORE_SINGLE_SPACE.split(text)
+            rest = [chunk[1:] if chunk[0] == " " else chunk for chunk in rest]
+        else:
+            first, *rest = text.replace("\n", " \n").split(" ")
         return self.encode_chunk(first) + b"".join(map(self._chunks.__getitem__, rest))
 
     def encode_chunk(self, chunk: str) -> bytes:
