@@ -93,7 +93,12 @@ def exact_quantiles(counts: DataFrame, by: list[str], value: str, weight: str,
     ``weight``. The q-quantile of sorted values x_0..x_{n-1} lies at position
     q x (n - 1). One output row per group with one column per probability.
     """
-    ranked = running_sums(counts, by, value, [weight])
+    return quantiles_of_ranked(running_sums(counts, by, value, [weight]), by, value, weight, probabilities)
+
+
+def quantiles_of_ranked(ranked: DataFrame, by: list[str], value: str, weight: str,
+                        probabilities: dict[str, float]) -> DataFrame:
+    """``exact_quantiles`` of counts that already have their running sums."""
     cum, total = F.col(f"cum_{weight}"), F.col(f"total_{weight}")
     start = cum - F.col(weight)  # values at 0-based ranks start .. cum-1 equal this row's value
     aggs: list[Column] = []

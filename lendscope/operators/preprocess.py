@@ -18,54 +18,80 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators import profile as prof
-from lendscope.operators.ordered import exact_median, exact_quantiles
+from lendscope.operators.ordered import exact_median, quantiles_of_ranked, running_sums
+from lendscope.session import shared_dir
 
 
-def fit_statistics(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
-    """One row per feature: feature, kind, dropped, median, scale, mode, vocabulary."""
+#: Names the training set of all rows; training set ``f`` has all rows but those of fold ``f``.
+ALL_ROWS = -1
+
+
+def fit_statistics(df: DataFrame, numeric: list[str], categorical: list[str], fold_col: str | None = None,
+                   folds: int = 0, bins: int = 1) -> DataFrame:
+    """One row per training set and feature: training_set, feature, position, kind, dropped, median, scale, mode,
+    vocabulary, and edges, the upper ends of up to ``bins`` bins of about as many rows each.
+
+    Values are counted once per fold. A training set's counts are those of all folds but its own.
+    """
     spark = df.sparkSession
     cols = numeric + categorical
-    counts = prof.value_counts({"t": df.select(*cols)})
+    by = ["training_set", "column_name"]
+    fold = F.col(fold_col).cast("int") if folds else F.lit(ALL_ROWS)
+    sets = F.array_compact(F.array(F.lit(ALL_ROWS), *[F.when(F.col("table_name") != f, F.lit(f)) for f in range(folds)]))
+    counts = prof.value_counts_by(df, fold, cols).select("*", F.explode(sets).alias("training_set")).groupBy(
+        *by, "txt", "lng", "dbl", "num").agg(F.sum("n").alias("n"))
+    shared_dir(spark)
+    counts = counts.checkpoint(eager=True)
     present = ~(F.col("txt").isNull() & F.col("lng").isNull() & F.col("dbl").isNull())
-    nulls = counts.filter(~present).select("column_name", F.col("n").alias("nulls"))
+    nulls = counts.filter(~present).select(*by, F.col("n").alias("nulls"))
 
     num_counts = counts.filter(present & F.col("column_name").isin(numeric) if numeric else F.lit(False)).select(
-        "column_name", F.col("num").alias("v"), "n")
-    medians = exact_median(num_counts, ["column_name"], "v", "n", "median")
+        *by, F.col("num").alias("v"), "n")
+    medians = exact_median(num_counts, by, "v", "n", "median")
     # Filling NULLs with the median adds that many copies of it before the quartiles.
     filled = num_counts.unionByName(
-        nulls.join(medians, "column_name").select("column_name", F.col("median").alias("v"), F.col("nulls").alias("n"))
-    ).groupBy("column_name", "v").agg(F.sum("n").alias("n"))
-    quart = exact_quantiles(filled, ["column_name"], "v", "n", {"p25": 0.25, "p75": 0.75})
-    num_stats = medians.join(quart, "column_name", "left").select(
-        "column_name", "median",
+        nulls.join(medians, by).select(*by, F.col("median").alias("v"), F.col("nulls").alias("n"))
+    ).groupBy(*by, "v").agg(F.sum("n").alias("n")).withColumn("one", F.lit(1))
+    ranked = running_sums(filled, by, "v", ["n", "one"])
+    quart = quantiles_of_ranked(ranked, by, "v", "n", {"p25": 0.25, "p75": 0.75})
+    # Few distinct values each have a bin of their own.
+    each = F.when(F.col("total_one") <= bins, F.col("cum_one")).otherwise(
+        F.floor((F.col("cum_n") - F.col("n")) * bins / F.col("total_n")))
+    edges = ranked.groupBy(*by, each.alias("bin")).agg(F.max("v").alias("edge")).groupBy(*by).agg(
+        F.sort_array(F.collect_list("edge")).alias("edges"))
+    num_stats = medians.join(quart, by, "left").join(edges, by, "left").select(
+        *by, "median",
         F.when((F.col("p75") - F.col("p25")) == 0, F.lit(1.0)).otherwise(F.col("p75") - F.col("p25")).alias("scale"),
+        "edges",
     )
 
     cat_counts = counts.filter(present & F.col("column_name").isin(categorical) if categorical else F.lit(False))
-    cat_stats = cat_counts.groupBy("column_name").agg(
+    cat_stats = cat_counts.groupBy(*by).agg(
         F.min_by(F.col("txt"), F.struct(-F.col("n"), F.col("txt"))).alias("mode"),
         F.sort_array(F.collect_list("txt")).alias("vocabulary"),
     )
     names = spark.createDataFrame(
-        [(c, i, "numeric") for i, c in enumerate(numeric)] + [(c, len(numeric) + i, "categorical")
-                                                              for i, c in enumerate(categorical)],
-        "column_name string, position int, kind string",
+        [(s, c, i, "numeric" if i < len(numeric) else "categorical") for s in (ALL_ROWS, *range(folds))
+         for i, c in enumerate(cols)],
+        "training_set int, column_name string, position int, kind string",
     )
-    out = names.join(num_stats, "column_name", "left").join(cat_stats, "column_name", "left")
+    out = names.join(num_stats, by, "left").join(cat_stats, by, "left")
     dropped = F.when(F.col("kind") == "numeric", F.col("median").isNull()).otherwise(F.col("mode").isNull())
     return out.select(
-        F.col("column_name").alias("feature"), "position", "kind", dropped.alias("dropped"),
-        "median", "scale", "mode", "vocabulary",
+        "training_set", F.col("column_name").alias("feature"), "position", "kind", dropped.alias("dropped"),
+        "median", "scale", "mode", "vocabulary", "edges",
     )
 
 
@@ -117,6 +143,26 @@ class PreprocessModel(Model, _PreprocessParams, DefaultParamsReadable, DefaultPa
         return dataset.withColumn(f"{out}_array", arr).withColumn(out, array_to_vector(F.col(f"{out}_array")))
 
 
+class Encoder:
+    """What ``PreprocessModel`` does, for batches inside a task. Takes the model's ``stats``."""
+
+    def __init__(self, stats: list[dict]):
+        # Slots stand in the order of ``feature_array``: numbers, then categories.
+        self._stats = sorted((s for s in stats if not s["dropped"]), key=lambda s: s["kind"] != "numeric")
+
+    def encode(self, batch: pa.RecordBatch) -> np.ndarray:
+        """One row per row, one column per slot."""
+        slots = []
+        for s in self._stats:
+            column = batch.column(s["feature"])
+            if s["kind"] == "numeric":
+                slots.append((column.cast(pa.float64()).fill_null(s["median"]).to_numpy() - s["median"]) / s["scale"])
+            else:
+                at = pd.Index(s["vocabulary"]).get_indexer(column.fill_null(s["mode"]).to_pandas())
+                slots.extend((at == i).astype(np.float64) for i in range(len(s["vocabulary"])))
+        return np.column_stack(slots) if slots else np.zeros((batch.num_rows, 0))
+
+
 class Preprocessor(Estimator, _PreprocessParams, DefaultParamsReadable, DefaultParamsWritable):
     """Estimator of ``PreprocessModel``: statistics from the rows it is fitted on only."""
 
@@ -129,17 +175,24 @@ class Preprocessor(Estimator, _PreprocessParams, DefaultParamsReadable, DefaultP
     def _fit(self, dataset: DataFrame) -> PreprocessModel:
         numeric = self.getOrDefault(self.numericCols)
         categorical = self.getOrDefault(self.categoricalCols)
-        rows = fit_statistics(dataset, numeric, categorical).orderBy("position").collect()
-        stats = [
-            {
-                "feature": r.feature, "kind": r.kind, "dropped": bool(r.dropped),
-                "median": r.median, "scale": r.scale, "mode": r.mode,
-                "vocabulary": list(r.vocabulary) if r.vocabulary is not None else None,
-            }
-            for r in rows
-        ]
-        return PreprocessModel(statistics=json.dumps(stats), numericCols=numeric, categoricalCols=categorical,
-                               outputCol=self.getOrDefault(self.outputCol))
+        rows = fit_statistics(dataset, numeric, categorical).collect()
+        return from_statistics(rows, numeric, categorical, self.getOrDefault(self.outputCol))
+
+
+def from_statistics(rows: list[Row], numeric: list[str], categorical: list[str],
+                    output_col: str = "features") -> PreprocessModel:
+    """The preprocessing of one training set, from its rows of ``fit_statistics``."""
+    wanted = {*numeric, *categorical}
+    stats = [
+        {
+            "feature": r.feature, "kind": r.kind, "dropped": bool(r.dropped),
+            "median": r.median, "scale": r.scale, "mode": r.mode,
+            "vocabulary": list(r.vocabulary) if r.vocabulary is not None else None,
+        }
+        for r in sorted(rows, key=lambda r: r.position) if r.feature in wanted
+    ]
+    return PreprocessModel(statistics=json.dumps(stats), numericCols=numeric, categoricalCols=categorical,
+                           outputCol=output_col)
 
 
 def statistics_frame(spark: SparkSession, model: PreprocessModel) -> DataFrame:

@@ -60,11 +60,21 @@ def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
     The value sits in ``txt`` (text and other non-numeric columns), ``lng``
     (integers) or ``dbl`` (fractions); ``num`` is the numeric value as double.
     """
-    exploded = []
-    for name, df in tables.items():
-        cells = F.explode(F.array(*[_cell(f) for f in df.schema.fields])).alias("cell")
-        exploded.append(df.select(F.lit(name).alias("table_name"), cells).select("table_name", "cell.*"))
-    stacked = reduce(lambda a, b: a.unionByName(b), exploded)
+    return _count_values(reduce(DataFrame.unionByName, [
+        _cells(df, df.columns, F.lit(name)) for name, df in tables.items()]))
+
+
+def value_counts_by(df: DataFrame, group: Column, columns: list[str]) -> DataFrame:
+    """``value_counts`` of some columns per value of ``group``, which takes the place of the table's name."""
+    return _count_values(_cells(df, columns, group))
+
+
+def _cells(df: DataFrame, columns: list[str], group: Column) -> DataFrame:
+    cells = F.explode(F.array(*[_cell(df.schema[name]) for name in columns])).alias("cell")
+    return df.select(group.alias("table_name"), cells).select("table_name", "cell.*")
+
+
+def _count_values(stacked: DataFrame) -> DataFrame:
     counted = stacked.groupBy("table_name", "column_name", "txt", "lng", "dbl").agg(F.count(F.lit(1)).alias("n"))
     return counted.withColumn("num", F.coalesce(F.col("dbl"), F.col("lng").cast("double")))
 

@@ -6,31 +6,39 @@ every model on that model's own training rows. Models are Spark ML pipelines:
 ``Preprocessor`` then a classifier trained with a row-weight column. Class
 weights are computed from each training set's own class counts.
 
-Fold models are fitted from a small thread pool: Spark runs the concurrent jobs
-side by side, the way a search runs on a cluster.
+All models of a cross-validation or search are fitted side by side, by ``operators.boosting`` and
+``operators.logistic``.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import os
 import random
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscope.operators import ranking
 from lendscope.operators import split as splits
-from lendscope.operators.preprocess import PreprocessModel, Preprocessor, statistics_frame
+from lendscope.operators.boosting import (MAX_BINS, Bins, BoostedTreesModel, ColumnCodes, TreeModelSpec,
+                                          TreeSettings, encode_blocks, fit_models, to_model)
+from lendscope.operators.logistic import LogisticModel, fit_logistic, probabilities
+from lendscope.operators.preprocess import (ALL_ROWS, Encoder, PreprocessModel, Preprocessor, fit_statistics, from_statistics,
+                                            statistics_frame)
+from lendscope.operators.shapley import TreeExplainer
 from lendscope.plans.features import feature_matrix
 from lendscope.session import job_dir
 from lendscope.sources.tables import ID, LABEL, Tables
@@ -39,7 +47,6 @@ SEED = 42
 HOLDOUT_SHARE = 0.2
 FOLDS = 5
 TRAIN, VALID = "train", "valid"
-PARALLEL_FITS = 8
 #: Encoded rows (one short vector each) that one task of an iterative learner passes over.
 ENCODED_ROWS_PER_TASK = 50_000
 
@@ -187,21 +194,17 @@ class Recipe:
     params: dict = field(default_factory=dict)
     weighting: str = "balanced"  # "balanced", "positive" or "none"
 
-    def classifier(self, n_rows: int):
-        if self.kind == "logistic":
-            return LogisticRegression(
-                featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / max(n_rows, 1),
-                elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=2000, tol=1e-9,
-            )
-        if self.kind == "gbt":
-            p = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 20, "seed": SEED,
-                 "subsamplingRate": 1.0, "featureSubsetStrategy": "all"}
-            p.update(self.params)
-            return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", **p)
-        raise ValueError(self.kind)
-
-
-BOOSTED = Recipe("boosted", "gbt", {"maxIter": 100, "stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 20})
+    def tree_settings(self) -> TreeSettings:
+        p = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 20, "subsamplingRate": 1.0,
+             "featureSubsetStrategy": 1.0, "seed": SEED} | self.params
+        return TreeSettings(
+            trees=p["maxIter"], learning_rate=p["stepSize"], leaves=p.get("maxLeaves", 2 ** p["maxDepth"]),
+            depth=p["maxDepth"], min_rows_per_leaf=p["minInstancesPerNode"], row_share=p["subsamplingRate"],
+            column_share=float(p["featureSubsetStrategy"]), seed=p["seed"])
+
+
+BOOSTED = Recipe("boosted", "gbt", {"maxIter": 100, "stepSize": 0.1, "maxLeaves": 31, "maxDepth": 5,
+                                    "minInstancesPerNode": 20})
 CHALLENGER = Recipe("challenger", "gbt", {"maxIter": 100, "stepSize": 0.3, "maxDepth": 6, "minInstancesPerNode": 1},
                     weighting="positive")
 LOGISTIC = Recipe("logistic", "logistic")
@@ -209,19 +212,14 @@ PRIOR = Recipe("prior", "prior", weighting="none")
 CANDIDATES = [PRIOR, LOGISTIC, BOOSTED, CHALLENGER]
 
 
-def with_weights(train: DataFrame, weighting: str) -> tuple[DataFrame, int]:
-    counts = class_counts(train, "label")
-    n0, n1 = counts.get(0.0, 0), counts.get(1.0, 0)
-    n = n0 + n1
+def label_weights(n0: int, n1: int, weighting: str) -> tuple[float, float]:
+    """Weights of rows with label 0 and 1 in a training set with so many of each."""
     if weighting == "balanced":
-        w0 = n / (2.0 * n0) if n0 else 0.0
-        w1 = n / (2.0 * n1) if n1 else 0.0
-    elif weighting == "positive":
-        w0, w1 = 1.0, (n0 / n1 if n1 else 1.0)
-    else:
-        w0 = w1 = 1.0
-    weight = F.when(F.col("label") == 1.0, F.lit(w1)).otherwise(F.lit(w0))
-    return train.withColumn("weight", weight), n
+        n = n0 + n1
+        return n / (2.0 * n0) if n0 else 0.0, n / (2.0 * n1) if n1 else 0.0
+    if weighting == "positive":
+        return 1.0, n0 / n1 if n1 else 1.0
+    return 1.0, 1.0
 
 
 @dataclass
@@ -242,17 +240,43 @@ class Fitted:
         return self.model.stages[0]
 
 
-def without_summary(spark: SparkSession, learned: Model) -> Model:
-    """The model without its training summary.
+def _column_codes(statistics: list[Row]) -> list[ColumnCodes]:
+    """How the tree learner reads each column of one training set."""
+    return [ColumnCodes(r.feature, False, r.median, r.edges) if r.kind == "numeric" else
+            ColumnCodes(r.feature, True, r.mode, r.vocabulary)
+            for r in sorted(statistics, key=lambda r: r.position) if not r.dropped]
 
-    A summary holds the session, which tasks cannot be sent once it has observed a query.
-    Saving and loading leaves it out.
-    """
-    if not getattr(learned, "hasSummary", False):
-        return learned
-    path = job_dir(spark, "fitted")
-    learned.save(path)
-    return type(learned).load(path)
+
+def _bins(columns: list[ColumnCodes]) -> Bins:
+    return Bins([len(c.values) for c in columns], [c.is_text for c in columns])
+
+
+def _tree_model(trees: list, base: float, prep: PreprocessModel, columns: list[ColumnCodes]) -> BoostedTreesModel:
+    """Trees over bin codes as a model over the vectors that the preprocessing makes."""
+    slots = {name: i for i, name in enumerate(prep.slot_names())}
+    scales = {x["feature"]: x["scale"] for x in prep.stats()}
+
+    def slot_of(column: int, code: int) -> tuple[int, float]:
+        c = columns[column]
+        if c.is_text:
+            return slots[f"{c.name}={c.values[code]}"], 0.5
+        return slots[c.name], (c.values[code] - c.fill) / scales[c.name]
+
+    return to_model(trees, base, slot_of)
+
+
+def fit_tree_model(recipe: Recipe, train: DataFrame, numeric: list[str],
+                   categorical: list[str]) -> tuple[Fitted, DataFrame]:
+    """A boosted-tree model fitted on ``train``, and its scores of those rows (id, label, probability)."""
+    statistics = fit_statistics(train, numeric, categorical, bins=MAX_BINS).collect()
+    prep, columns = from_statistics(statistics, numeric, categorical), _column_codes(statistics)
+    counts = class_counts(train, "label")
+    weights = label_weights(counts.get(0.0, 0), counts.get(1.0, 0), recipe.weighting)
+    spec = TreeModelSpec(0, ALL_ROWS, recipe.tree_settings(), tuple(range(len(columns))), weights)
+    blocks = encode_blocks(train.withColumn("fold", F.lit(None)), {ALL_ROWS: columns}, ID, "label", "fold")
+    models = fit_models(blocks, {ALL_ROWS: _bins(columns)}, [spec])
+    learned = _tree_model(models.trees(0), spec.base, prep, columns)
+    return Fitted(recipe, PipelineModel(stages=[prep, learned])), models.scores().drop("model", "trained")
 
 
 def fit(recipe: Recipe, train: DataFrame, numeric: list[str], categorical: list[str]) -> Fitted:
@@ -260,19 +284,65 @@ def fit(recipe: Recipe, train: DataFrame, numeric: list[str], categorical: list[
     if recipe.kind == "prior":
         rate = train.agg(F.avg("label")).first()[0]
         return Fitted(recipe, None, float(rate) if rate is not None else 0.0)
-    weighted, n = with_weights(train, recipe.weighting)
-    prep = Preprocessor(numericCols=numeric, categoricalCols=categorical, outputCol="features").fit(weighted)
-    # The learner passes over its input many times: encode once and keep the
-    # encoded rows (three columns) for the duration of the fit.
-    # Each of its passes is a job, so tasks get a fair amount of rows; their order is fixed.
-    tasks = math.ceil(n / ENCODED_ROWS_PER_TASK) or 1
-    encoded = prep.transform(weighted).select(ID, "features", "label", "weight").repartition(
-        tasks, ID).sortWithinPartitions(ID).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        learned = without_summary(train.sparkSession, recipe.classifier(n).fit(encoded))
-    finally:
-        encoded.unpersist()
-    return Fitted(recipe, PipelineModel(stages=[prep, learned]))
+    if recipe.kind == "gbt":
+        return fit_tree_model(recipe, train, numeric, categorical)[0]
+    prep = Preprocessor(numericCols=numeric, categoricalCols=categorical, outputCol="features").fit(train)
+    counts = class_counts(train, "label")
+    weights = label_weights(counts.get(0.0, 0), counts.get(1.0, 0), recipe.weighting)
+    (found,), _ = fit_logistic_models(train, [LogisticSpec(prep, weights)])
+    return Fitted(recipe, PipelineModel(stages=[prep, LogisticModel(coefficients=json.dumps(found.tolist()))]))
+
+
+@dataclass
+class LogisticSpec:
+    """A logistic model to fit: its preprocessing, how labels 0 and 1 weigh, and the fold it is not trained on."""
+
+    prep: PreprocessModel
+    weights: tuple[float, float]
+    held_out: int | None = None
+
+
+def fit_logistic_models(rows: DataFrame, specs: list[LogisticSpec]) -> tuple[list[np.ndarray], DataFrame]:
+    """Coefficients of all models, fitted side by side, and (model, id, fold, label, probability) of held-out rows."""
+    spark, names = rows.sparkSession, sorted({x["feature"] for s in specs for x in s.prep.stats()})
+    packed = [(s.prep.getOrDefault(s.prep.statistics), s.weights, s.held_out) for s in specs]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        preps = [Encoder(json.loads(statistics)) for statistics, *_ in packed]
+        for batch in batches:
+            label, fold = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "fold"))
+            for model, (_, (w0, w1), held_out) in enumerate(packed):
+                features = preps[model].encode(batch)
+                weight = np.where(fold == held_out, 0.0, np.where(label == 1, w1, w0))
+                flat = pa.ListArray.from_arrays(np.arange(len(label) + 1, dtype=np.int32) * features.shape[1], features.ravel())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(label), model, np.int32)), batch.column("id"), batch.column("fold"),
+                     batch.column("label"), pa.array(weight), flat],
+                    ["model", "id", "fold", "label", "weight", "features"])
+
+    fold = F.col("fold").cast("int") if "fold" in rows.columns else F.lit(None).cast("int")
+    tasks = math.ceil(rows.count() * len(specs) / ENCODED_ROWS_PER_TASK) or 1
+    # The learner passes over its input several times, so rows are encoded once; their order is fixed.
+    source = rows.select(F.col(ID).alias("id"), fold.alias("fold"), "label", *names).repartition(
+        tasks, "id").sortWithinPartitions("id")
+    encoded = source.mapInArrow(encode, "model int, id bigint, fold int, label double, weight double, "
+                                        "features array<double>")
+    encoded = encoded.checkpoint(eager=True)
+    found = fit_logistic(encoded, {i: len(s.prep.slot_names()) for i, s in enumerate(specs)})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            models = batch.column("model").to_numpy()
+            p = np.zeros(len(models))
+            for model in np.unique(models).tolist():
+                at = np.flatnonzero(models == model)
+                features = batch.column("features").take(pa.array(at)).flatten().to_numpy().reshape(len(at), -1)
+                p[at] = probabilities(features, found[model])
+            yield batch.select(["model", "id", "fold", "label"]).append_column("probability", pa.array(p))
+
+    held_out = encoded.filter("weight = 0").mapInArrow(
+        score, "model int, id bigint, fold int, label double, probability double")
+    return [found[i] for i in range(len(specs))], held_out
 
 
 def holdout_scores(data: ModelData, recipe: Recipe, feature_set: str = ENGINEERED) -> DataFrame:
@@ -331,33 +401,102 @@ def _fold_metrics(scored: DataFrame) -> tuple[int, int, float | None, float | No
     return auc["rows"], auc["positives"], auc["roc_auc"], ap["average_precision"]
 
 
-def _fit_fold(data: ModelData, recipe: Recipe, fold: int, feature_set: str):
-    numeric, categorical = data.columns(feature_set)
+#: Columns that name one fitted fold model.
+FOLD_MODEL = ["feature_set", "model", "fold"]
+
+
+def _score_tree_folds(data: ModelData, recipes: list[Recipe], sets: list[str], statistics: dict[int, list[Row]],
+                      weights: Callable[[int, str], tuple[float, float]]) -> DataFrame:
+    """Held-out scores of all tree recipes, every fold model fitted side by side."""
+    columns = {fold: _column_codes(rows) for fold, rows in statistics.items()}
+    specs, names = [], []
+    for feature_set in sets:
+        wanted = {name for kind in data.columns(feature_set) for name in kind}
+        for recipe in recipes:
+            for fold, codes in columns.items():
+                names.append((len(specs), feature_set, recipe.name, fold))
+                specs.append(TreeModelSpec(
+                    len(specs), fold, recipe.tree_settings(),
+                    tuple(i for i, c in enumerate(codes) if c.name in wanted), weights(fold, recipe.weighting)))
     dev = data.development()
-    start = time.time()
-    fitted = fit(recipe, dev.filter(F.col("fold") != fold), numeric, categorical)
-    scored = fitted.score(dev.filter(F.col("fold") == fold)).select(ID, "fold", "label", "probability")
-    scored = scored.checkpoint(eager=True)
-    seconds = time.time() - start
-    return scored, seconds
+    blocks = encode_blocks(dev, columns, ID, "label", "fold")
+    models = fit_models(blocks, {fold: _bins(codes) for fold, codes in columns.items()}, specs)
+    return _named_scores(models.scores().filter(~F.col("trained")), names)
+
+
+def _named_scores(scores: DataFrame, names: list[tuple[int, str, str, int]]) -> DataFrame:
+    """Held-out scores with the (number, feature set, recipe, fold) of their models."""
+    named = scores.sparkSession.createDataFrame(names, "model int, feature_set string, name string, fold int")
+    return scores.drop("fold").join(F.broadcast(named), "model").select(
+        "feature_set", F.col("name").alias("model"), "fold", F.col("id").alias(ID), "label", "probability")
+
+
+def _score_prior_folds(dev: DataFrame, recipes: list[Recipe], sets: list[str], counts: dict[tuple[int, float], int],
+                       folds: int) -> DataFrame:
+    """Each fold scored with the positive rate of the others."""
+    rates = []
+    for fold in range(folds):
+        n0, n1 = (sum(n for (f, label), n in counts.items() if f != fold and label == y) for y in (0.0, 1.0))
+        rates += [(fs, r.name, fold, n1 / (n0 + n1) if n0 + n1 else 0.0) for fs in sets for r in recipes]
+    named = dev.sparkSession.createDataFrame(rates, "feature_set string, model string, fold int, probability double")
+    return dev.join(F.broadcast(named), "fold").select("feature_set", "model", "fold", ID, "label", "probability")
+
+
+def _score_logistic_folds(data: ModelData, recipes: list[Recipe], sets: list[str], statistics: dict[int, list[Row]],
+                          weights: Callable[[int, str], tuple[float, float]]) -> DataFrame:
+    """Held-out scores of all logistic recipes, every fold model fitted side by side."""
+    wanted = [(fs, r, f) for fs in sets for r in recipes for f in statistics]
+    _, scores = fit_logistic_models(data.development(), [
+        LogisticSpec(from_statistics(statistics[f], *data.columns(fs)), weights(f, r.weighting), f) for fs, r, f in wanted])
+    return _named_scores(scores, [(i, fs, r.name, f) for i, (fs, r, f) in enumerate(wanted)])
 
 
 def cross_validation(data: ModelData, recipes: list[Recipe], feature_set: str | list[str] = ENGINEERED,
-                     folds: int = FOLDS) -> tuple[list[tuple], dict]:
-    """Per (model, fold): rows, positives, ROC-AUC, average precision, seconds; and the
-    out-of-fold scores per model. With several feature sets, every (feature set,
-    model, fold) fit shares one pool and rows start with the feature set."""
+                     folds: int = FOLDS) -> tuple[list[tuple], DataFrame]:
+    """Per (model, fold): rows, positives, ROC-AUC, average precision, seconds; and all out-of-fold
+    scores (feature_set, model, fold, id, label, probability). With several feature sets, rows start
+    with the feature set.
+
+    Values are counted once for all training sets, and the metrics of all folds come from one
+    aggregation. Models that are fitted side by side share their time.
+    """
     sets = [feature_set] if isinstance(feature_set, str) else list(feature_set)
-    tasks = [(fs, r, f) for fs in sets for r in recipes for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        results = list(pool.map(lambda t: _fit_fold(data, t[1], t[2], t[0]), tasks))
-    rows, oof = [], {}
-    for (fs, recipe, fold), (scored, seconds) in zip(tasks, results):
-        n, pos, auc, ap = _fold_metrics(scored)
-        row = (recipe.name, fold, n, pos, auc, ap, seconds)
-        rows.append(row if isinstance(feature_set, str) else (fs, *row))
-        oof.setdefault(recipe.name if isinstance(feature_set, str) else (fs, recipe.name), []).append(scored)
-    return rows, oof
+    dev = data.development()
+    statistics: dict[int, list[Row]] = {}
+    if any(recipe.kind != "prior" for recipe in recipes):
+        for row in fit_statistics(dev, data.numeric, data.categorical, "fold", folds, MAX_BINS).collect():
+            if row.training_set != ALL_ROWS:
+                statistics.setdefault(row.training_set, []).append(row)
+    counts = {(row.fold, row.label): row["count"] for row in dev.groupBy("fold", "label").count().collect()}
+
+    def weights(fold: int, weighting: str) -> tuple[float, float]:
+        n0, n1 = (sum(n for (f, label), n in counts.items() if f != fold and label == y) for y in (0.0, 1.0))
+        return label_weights(n0, n1, weighting)
+
+    parts, seconds = [], {}
+
+    def add(kind: str, score: Callable[[list[Recipe]], DataFrame]) -> None:
+        start, chosen = time.time(), [r for r in recipes if r.kind == kind]
+        if chosen:
+            parts.append(score(chosen).checkpoint(eager=True))
+            keys = [(fs, r.name, f) for fs in sets for r in chosen for f in range(folds)]
+            seconds.update(dict.fromkeys(keys, (time.time() - start) / len(keys)))
+
+    add("prior", lambda chosen: _score_prior_folds(dev, chosen, sets, counts, folds))
+    add("logistic", lambda chosen: _score_logistic_folds(data, chosen, sets, statistics, weights))
+    add("gbt", lambda chosen: _score_tree_folds(data, chosen, sets, statistics, weights))
+    scores = reduce(DataFrame.unionByName, parts)
+
+    per_score = ranking.score_counts(scores, FOLD_MODEL, "label", "probability")
+    metrics = ranking.roc_auc(per_score, FOLD_MODEL).join(
+        ranking.average_precision(per_score, FOLD_MODEL).select(*FOLD_MODEL, "average_precision"), FOLD_MODEL).collect()
+    found_metrics = {(m.feature_set, m.model, m.fold): m for m in metrics}
+    rows = []
+    for key in ((fs, r.name, f) for fs in sets for r in recipes for f in range(folds)):
+        m = found_metrics.get(key)
+        row = key + ((m.rows, m.positives, m.roc_auc, m.average_precision) if m else (0, 0, None, None)) + (seconds[key],)
+        rows.append(row[1:] if isinstance(feature_set, str) else row)
+    return rows, scores
 
 
 CV_SCHEMA = ("model string, fold int, rows bigint, positives bigint, roc_auc double, average_precision double, "
@@ -372,12 +511,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_fold(data: ModelData, recipe: Recipe = BOOSTED) -> DataFrame:
-    _, oof = cross_validation(data, [recipe])
-    parts = oof[recipe.name]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(ID, "fold", F.col("label").cast("bigint").alias("label"), "probability")
+    return cross_validation(data, [recipe])[1].select(ID, "fold", F.col("label").cast("bigint").alias("label"), "probability")
 
 
 def oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,14 +599,16 @@ def select_operating_point(spark: SparkSession, data_dir: str, out_path: str | N
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain and split-count importance per encoded slot of the final boosted model."""
     data = model_data(Tables(spark, data_dir))
-    fitted = fit(BOOSTED, data.development(), data.numeric, data.categorical)
+    return importance(spark, fit(BOOSTED, data.development(), data.numeric, data.categorical))
+
+
+def importance(spark: SparkSession, fitted: Fitted) -> DataFrame:
+    """(feature, gain, split_count, gain_pct, rank, top20_share) of every encoded slot of a boosted model."""
     names = fitted.preprocessing().slot_names()
-    gbt = fitted.model.stages[-1]
-    gains = [0.0] * len(names)
-    splits_n = [0] * len(names)
-    for tree, weight in zip(gbt.trees, gbt.treeWeights):
-        del weight
-        _walk(tree._call_java("rootNode"), gains, splits_n)
+    nodes = fitted.model.stages[-1].nodes()
+    split = nodes["slot"] >= 0
+    gains = np.bincount(nodes["slot"][split], nodes["gain"][split], len(names)).tolist()
+    splits_n = np.bincount(nodes["slot"][split], minlength=len(names)).tolist()
     total = sum(gains)
     rows = [(names[i], float(gains[i]), int(splits_n[i])) for i in range(len(names))]
     df = spark.createDataFrame(rows, "feature string, gain double, split_count bigint")
@@ -488,18 +624,38 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _walk(node, gains: list[float], counts: list[int]) -> None:
-    """Add each internal node's gain (impurity decrease x node weight) to its feature."""
-    stack = [node]
-    while stack:
-        n = stack.pop()
-        if n.getClass().getSimpleName() != "InternalNode":
-            continue
-        feature = n.split().featureIndex()
-        gains[feature] += float(n.gain()) * float(n.impurityStats().count())
-        counts[feature] += 1
-        stack.append(n.leftChild())
-        stack.append(n.rightChild())
+def explained_scores(fitted: Fitted, rows: DataFrame, features: list[str]) -> DataFrame:
+    """(id, feature, probability, base_value, contribution, rank): how far each of ``features`` moved the
+    log-odds of each row, rank 1 raising them most. Features that the model doesn't use contribute 0."""
+    stats, nodes = fitted.preprocessing().stats(), fitted.model.stages[-1].nodes()
+    features = sorted(features)
+    column_of = np.array([features.index(x["feature"]) for x in stats if not x["dropped"]
+                          for _ in (x["vocabulary"] if x["kind"] == "categorical" else [0])])
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, explainer = Encoder(stats), TreeExplainer(nodes, column_of, len(features))
+        names = pa.array(features)
+        for batch in batches:
+            found = explainer.contributions(encoder.encode(batch))
+            p = 1 / (1 + np.exp(-(explainer.base_value + found.sum(axis=1))))
+            # Names are in order, so a stable sort leaves ties to the smaller one.
+            rank = np.argsort(np.argsort(-found, axis=1, kind="stable"), axis=1) + 1
+            each = pa.array(np.repeat(np.arange(len(found)), len(features)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(each), names.take(pa.array(np.tile(np.arange(len(features)), len(found)))),
+                 pa.array(np.repeat(p, len(features))), pa.array(np.full(found.size, explainer.base_value)),
+                 pa.array(found.ravel()), pa.array(rank.ravel(), pa.int32())],
+                [ID, "feature", "probability", "base_value", "contribution", "rank"])
+
+    return rows.select(ID, *[x["feature"] for x in stats]).mapInArrow(
+        explain, f"{ID} bigint, feature string, probability double, base_value double, contribution double, rank int")
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What raised and lowered each holdout applicant's risk score, as a notice of adverse action has to say."""
+    data = model_data(Tables(spark, data_dir))
+    fitted = fit(BOOSTED, data.development(), data.numeric, data.categorical)
+    return explained_scores(fitted, data.holdout(), data.numeric + data.categorical)
 
 
 # --------------------------------------------------------------------------- search
@@ -534,40 +690,48 @@ def search_draws(n: int = 30, seed: int = SEED) -> list[dict]:
 
 def draw_recipe(d: dict) -> Recipe:
     return Recipe(f"draw{d['draw']}", "gbt", {
+        "maxLeaves": int(d["leaves"]),
         "maxDepth": int(math.ceil(math.log2(d["leaves"]))),
         "stepSize": float(d["learning_rate"]),
         "maxIter": int(d["trees"]),
         "minInstancesPerNode": int(d["min_rows_per_leaf"]),
         "subsamplingRate": float(d["row_share"]),
-        "featureSubsetStrategy": str(d["column_share"]),
+        "featureSubsetStrategy": float(d["column_share"]),
     })
 
 
+SEARCH_SCHEMA = ("draw int, leaves int, learning_rate double, trees int, min_rows_per_leaf int, row_share double, "
+                 "column_share double, mean_roc_auc double, rank int")
+
+
+def _mean_roc_auc(rows: list[tuple]) -> dict[str, float | None]:
+    """Each model's mean over the folds that have both classes."""
+    scores: dict[str, list[float]] = {}
+    for name, _fold, _rows, _positives, auc, *_ in rows:
+        scores.setdefault(name, []).extend([auc] if auc is not None else [])
+    return {name: sum(found) / len(found) if found else None for name, found in scores.items()}
+
+
+def search(data: ModelData, settings: list[dict], others: list[Recipe] = []) -> tuple[list[tuple], dict[str, float | None]]:
+    """Cross-validate all ``settings`` (and ``others``) side by side: rows of SEARCH_SCHEMA, and every
+    recipe's mean ROC-AUC."""
+    means = _mean_roc_auc(cross_validation(data, [*others, *map(draw_recipe, settings)])[0])
+    scores = [means[draw_recipe(d).name] for d in settings]
+    order = sorted(range(len(settings)), key=lambda i: (-(scores[i] if scores[i] is not None else -1.0), settings[i]["draw"]))
+    ranks = {i: rank for rank, i in enumerate(order, 1)}
+    return [(*d.values(), scores[i], ranks[i]) for i, d in enumerate(settings)], means
+
+
 def random_search(spark: SparkSession, data_dir: str, draws: int = 30, model_path: str | None = None) -> DataFrame:
     """Seeded random search over boosted-tree settings ranked by five-fold ROC-AUC;
     the best setting is refitted on all development rows and saved."""
     data = model_data(Tables(spark, data_dir))
     settings = search_draws(draws)
-    recipes = [draw_recipe(d) for d in settings]
-    cv, _ = cross_validation(data, recipes)
-    means = {}
-    for name, _fold, _n, _pos, auc, _ap, _s in cv:
-        means.setdefault(name, []).append(auc)
-    rows = []
-    for d, r in zip(settings, recipes):
-        vals = [v for v in means[r.name] if v is not None]
-        rows.append((d["draw"], d["leaves"], d["learning_rate"], d["trees"], d["min_rows_per_leaf"], d["row_share"],
-                     d["column_share"], sum(vals) / len(vals) if vals else None))
-    ordered = sorted(rows, key=lambda x: (-(x[7] if x[7] is not None else -1.0), x[0]))
-    rank = {row[0]: i + 1 for i, row in enumerate(ordered)}
-    best = recipes[ordered[0][0]]
-    fitted = fit(best, data.development(), data.numeric, data.categorical)
+    rows, _ = search(data, settings)
+    best = next(d for d, row in zip(settings, rows) if row[-1] == 1)
+    fitted = fit(draw_recipe(best), data.development(), data.numeric, data.categorical)
     fitted.model.save(model_path or job_dir(spark, "search_best"))
-    return spark.createDataFrame(
-        [(*row, rank[row[0]]) for row in rows],
-        "draw int, leaves int, learning_rate double, trees int, min_rows_per_leaf int, row_share double, "
-        "column_share double, mean_roc_auc double, rank int",
-    )
+    return spark.createDataFrame(rows, SEARCH_SCHEMA)
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,21 +764,21 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overfit_gap(spark: SparkSession, data_dir: str, draws: int = 30) -> DataFrame:
     """In-sample minus cross-validated ROC-AUC for the untuned final recipe and the
-    random-search winner, with the winner's gain over the untuned one."""
+    random-search winner, with the winner's gain over the untuned one.
+
+    Both come from one search, and the learner's own training scores give the in-sample side.
+    """
     data = model_data(Tables(spark, data_dir))
-    search = random_search(spark, data_dir, draws).filter(F.col("rank") == 1).first()
-    tuned = draw_recipe({"draw": search.draw, "leaves": search.leaves, "learning_rate": search.learning_rate,
-                         "trees": search.trees, "min_rows_per_leaf": search.min_rows_per_leaf,
-                         "row_share": search.row_share, "column_share": search.column_share})
+    settings = search_draws(draws)
+    found, means = search(data, settings, [BOOSTED])
+    tuned = draw_recipe(next(d for d, row in zip(settings, found) if row[-1] == 1))
     rows = []
     for name, recipe in (("untuned", BOOSTED), ("tuned", tuned)):
-        cv, _ = cross_validation(data, [recipe])
-        cv_auc = sum(r[4] for r in cv) / len(cv)
-        fitted = fit(recipe, data.development(), data.numeric, data.categorical)
-        _, _, train_auc, _ = _fold_metrics(fitted.score(data.development()).select(ID, "label", "probability"))
-        rows.append((name, cv_auc, train_auc, train_auc - cv_auc))
-    untuned_cv = rows[0][1]
+        _, scored = fit_tree_model(recipe, data.development(), data.numeric, data.categorical)
+        _, _, train_auc, _ = _fold_metrics(scored)
+        cv_auc = means[recipe.name]
+        both = train_auc is not None and cv_auc is not None
+        gain = cv_auc - means[BOOSTED.name] if both and name == "tuned" else None
+        rows.append((name, cv_auc, train_auc, train_auc - cv_auc if both else None, gain))
     return spark.createDataFrame(
-        [(n, c, t, g, (c - untuned_cv) if n == "tuned" else None) for n, c, t, g in rows],
-        "model string, cv_roc_auc double, train_roc_auc double, gap double, tuning_gain double",
-    )
+        rows, "model string, cv_roc_auc double, train_roc_auc double, gap double, tuning_gain double")
