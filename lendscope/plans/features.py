@@ -247,7 +247,8 @@ def card_aggregates() -> list[Column]:
     ]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_contributions(frames: list[DataFrame]) -> DataFrame:
+    """Rows of several history tables, each with its own columns."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -258,7 +259,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def bureau_rollup(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
-    contrib = _union([bureau_contribution(bureau), bad_month_contribution(bureau, bureau_balance)])
+    contrib = union_contributions([bureau_contribution(bureau), bad_month_contribution(bureau, bureau_balance)])
     out = contrib.groupBy(ID).agg(*bureau_aggregates(null_when_absent=True))
     # Applicants appear through their bureau rows; delinquent months alone never add one.
     return out.filter(F.col("bureau_credit_count").isNotNull())
@@ -286,7 +287,7 @@ def payment_behavior_rollup(installments: DataFrame, pos: DataFrame, card: DataF
     One union and one aggregation replace two full outer joins; a source's
     columns are NULL (counts included) for applicants without rows in it.
     """
-    contrib = _union([installment_contribution(installments), pos_contribution(pos), card_contribution(card)])
+    contrib = union_contributions([installment_contribution(installments), pos_contribution(pos), card_contribution(card)])
     return contrib.groupBy(ID).agg(
         *installment_aggregates(null_when_absent=True), *pos_aggregates(), *card_aggregates()
     )
@@ -306,7 +307,7 @@ def history_contributions(t: Tables) -> list[DataFrame]:
 
 def history_rollup(contributions: list[DataFrame]) -> DataFrame:
     """All 21 history features per applicant found in any history table (before zero-fill)."""
-    return _union(contributions).groupBy(ID).agg(
+    return union_contributions(contributions).groupBy(ID).agg(
         *bureau_aggregates(null_when_absent=False),
         *previous_aggregates(null_when_absent=False),
         *installment_aggregates(null_when_absent=False),
@@ -403,7 +404,7 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         previous_contribution(t["previous_application"]).select(ID, "_prev"),
         installment_contribution(t["installments_payments"]).select(ID, "_pay_ratio"),
     ]
-    per_id = _union(contrib).groupBy(ID).agg(
+    per_id = union_contributions(contrib).groupBy(ID).agg(
         F.count("_bureau").alias("n_bureau"),
         F.count("_prev").alias("n_prev"),
         F.avg("_pay_ratio").alias("mean_payment_ratio"),
