@@ -3,8 +3,8 @@
 Token pieces are dealt out to partitions of bounded size. Each partition packs its
 pieces best-fit, longest first. Sequences that are nearly full are done; the others go
 on as items of their own, dealt out to fewer partitions, which pack them again. The
-rounds end when one partition has seen all that is left, or when a round leaves nearly
-as many sequences as it got, since then hardly any two fit together anywhere.
+rounds end when one partition has seen all that is left, or when no two fitted together
+anywhere. Every round deals anew, so that others meet.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _packed_round(items: DataFrame, tasks: int, capacity: int) -> DataFrame:
+def _packed_round(items: DataFrame, tasks: int, capacity: int, deal: int) -> DataFrame:
     """One round: (length, parts) rows in, rows of fuller sequences out."""
     parts_type = items.schema["parts"].dataType.simpleString()
     schema = f"length bigint, parts {parts_type}"
@@ -104,7 +104,7 @@ def _packed_round(items: DataFrame, tasks: int, capacity: int) -> DataFrame:
         yield from pa.Table.from_arrays([totals, merged], ["length", "parts"]).to_batches(max_chunksize=10_000)
 
     first = F.element_at("parts", 1)
-    return items.repartition(tasks, F.xxhash64(first["row"], first["piece"])).mapInArrow(pack, schema)
+    return items.repartition(tasks, F.xxhash64(first["row"], first["piece"], F.lit(deal))).mapInArrow(pack, schema)
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,10 +138,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, c
     left = items.count()
     while left:
         tasks = -(-left // items_per_task)
-        packed = stored(_packed_round(items, tasks, capacity), "packed")
+        packed = stored(_packed_round(items, tasks, capacity, len(done)), "packed")
         remaining = packed.filter(~full)
         count = remaining.count()
-        if tasks == 1 or count > left * 0.9:
+        if tasks == 1 or packed.count() == left:
             done.append(packed)
             break
         done.append(packed.filter(full))

@@ -2,7 +2,9 @@
 
 Every round is a few aggregations and joins over the remaining links; a round's
 links are stored in the shared folder. No group of nodes is ever gathered in one
-place, so a component may hold any share of the nodes.
+place, so a component may hold any share of the nodes: each node's smallest neighbour
+is stored before it is joined to the links, since adaptive execution only splits a hot
+node's links when neither side of the join is still to be aggregated.
 """
 
 from __future__ import annotations
@@ -16,13 +18,13 @@ from lendscope.llm.rows import stored
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")), "least")
     return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("root"))
+    least = stored(links.groupBy("a").agg(F.min("b").alias("root")), "least")
     moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).filter("a != b")
     return moved.unionByName(least.withColumnRenamed("root", "b"))
 

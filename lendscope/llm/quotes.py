@@ -71,14 +71,15 @@ def _originals(passages: DataFrame) -> DataFrame:
     A passage may be as common as it likes: its uses are cut into stretches of time, each
     put in order by itself, and handed the last writer before it.
     """
-    spread = passages.groupBy("hash").agg(
+    # Stored, so that the join below can split the uses of a common passage.
+    spread = stored(passages.groupBy("hash").agg(
         F.min("sent").alias("low"), (F.max("sent") - F.min("sent") + 1).alias("span"),
         F.ceil(F.count(F.lit(1)) / STRETCH).alias("stretches"), F.max("level").alias("deepest"),
-        F.min("level").alias("own")).filter("deepest > 0 and own = 0")
+        F.min("level").alias("own")).filter("deepest > 0 and own = 0"), "passage-uses")
     used = passages.join(spread, "hash").select(
         "hash", "id", "sent", "level",
         F.floor((F.col("sent") - F.col("low")) / F.col("span") * F.col("stretches")).alias("stretch"),
-        F.when(F.col("level") == 0, F.struct("sent", "id")).alias("writer"))
+        F.when(F.col("level") == 0, F.struct("sent", "id")).alias("writer")).repartition("hash", "stretch")
     carried = used.groupBy("hash", "stretch").agg(F.max("writer").alias("last")).select(
         "hash", "stretch", F.max("last").over(
             Window.partitionBy("hash").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))

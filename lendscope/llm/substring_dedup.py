@@ -140,7 +140,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_
         "words_sha256", "place", TEXT_KEY, F.explode("anchors").alias("anchor"))
 
     # First level: half-length windows that start in more than one document.
-    shared = single.groupBy("anchor").agg(F.min("place").alias("a"), F.max("place").alias("b")).filter("a < b")
+    # Stored, like the earliest places below: a join that still has to aggregate one side can't split
+    # the places of a very common window.
+    shared = stored(single.groupBy("anchor").agg(F.min("place").alias("a"), F.max("place").alias("b")).filter("a < b"),
+                    "shared-anchors")
     alive = single.join(shared.select("anchor"), "anchor").groupBy("words_sha256", "place", TEXT_KEY).agg(
         F.collect_set("anchor").alias("repeated"))
     candidates = stored(source.select("place", TEXT_KEY, "text").join(alive, ["place", TEXT_KEY]).select(
@@ -148,8 +151,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_
 
     # Second level: full windows around them.
     windows = stored(_windows(candidates, window), "passage-windows")
-    earliest = windows.groupBy("hash", "check").agg(F.min("place").alias("a"), F.max("place").alias("b")).filter(
-        "a < b").select("hash", "check", "a")
+    earliest = stored(windows.groupBy("hash", "check").agg(F.min("place").alias("a"), F.max("place").alias("b")).filter(
+        "a < b").select("hash", "check", "a"), "first-windows")
     starts = windows.join(earliest, ["hash", "check"]).filter("a < place").groupBy("words_sha256").agg(
         F.collect_set("at").alias("starts"))
     changed = _without(candidates.join(starts, "words_sha256"), window).dropDuplicates(["words_sha256"])
