@@ -154,7 +154,10 @@ class Aligner:
         group_doc[group_a] = a["doc"]
         pairs, times = self._pairs(group_doc, group_a, a["id"].to_numpy(), group_b, b["id"].to_numpy())
         doc = pairs >> self._id_bits
-        per_doc = lambda docs, weights=None: np.bincount(docs, weights, minlength=n).astype(np.int64)
+
+        def per_doc(docs: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(docs, weights, minlength=n).astype(np.int64)
+
         offsets = np.concatenate([[0], np.cumsum(per_doc(doc))]).astype(np.int32)
         columns = {
             "n_a": per_doc(a["doc"]), "n_b": per_doc(b["doc"]), "n_groups": per_doc(group_doc),

@@ -80,7 +80,9 @@ def test_proofs_equal_plain_trees(spark, builder_levels):
         odd = row[0] is None or row[4] is None or crc32(str(row[0]).encode()) % 2
         return row[4] if odd else row[4].replace("\n", "")
 
-    key = lambda r: (r[0] is None, r[0] or 0, *r[1:])
+    def key(r):
+        return (r[0] is None, r[0] or 0, *r[1:])
+
     assert sorted(map(tuple, found.collect()), key=key) == sorted(expected_rows(rows, changed), key=key)
 
 
