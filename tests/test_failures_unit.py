@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.plans import quality
+from lendscope.plans import features, quality
 from lendscope.plans.store import GrainError, checked
 from lendscope.sources.landing import LandingError, land_all, landed as landed_table
 
@@ -44,3 +44,12 @@ def test_store_grain_check(spark):
     with pytest.raises(GrainError):
         checked(rows, 2)
     assert checked(spark.createDataFrame([(1,), (2,)], "SK_ID_CURR bigint"), 2).count() == 2
+
+
+def test_feature_matrix_grain_check(spark):
+    applications = spark.createDataFrame([(1,), (2,)], "SK_ID_CURR bigint")
+    # History that holds an applicant twice adds a row in the join.
+    history = spark.createDataFrame([(1, 5), (1, 6)], "SK_ID_CURR bigint, loans int")
+    with pytest.raises(features.GrainBroken):
+        features.matrix_grain(applications, applications.join(history, "SK_ID_CURR", "left"))
+    assert features.matrix_grain(applications, applications.join(history.limit(1), "SK_ID_CURR", "left")).first().passed
