@@ -26,7 +26,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendscope.operators import profile as prof
@@ -193,12 +193,3 @@ def from_statistics(rows: list[Row], numeric: list[str], categorical: list[str],
     ]
     return PreprocessModel(statistics=json.dumps(stats), numericCols=numeric, categoricalCols=categorical,
                            outputCol=output_col)
-
-
-def statistics_frame(spark: SparkSession, model: PreprocessModel) -> DataFrame:
-    """The fitted statistics as a table."""
-    rows = [(s["feature"], s["kind"], s["dropped"], s["median"], s["scale"], s["mode"], s["vocabulary"])
-            for s in model.stats()]
-    return spark.createDataFrame(
-        rows, "feature string, kind string, dropped boolean, median double, scale double, mode string, "
-              "vocabulary array<string>")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscope.operators.ordered import exact_median
+from lendscope.session import shared_dir
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -59,9 +60,12 @@ def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
     The value sits in ``txt`` (text and other non-numeric columns), ``lng``
     (integers) or ``dbl`` (fractions); ``num`` is the numeric value as double.
+    The counts are stored, since every statistic of a profile or comparison reads them.
     """
-    return _count_values(reduce(DataFrame.unionByName, [
+    counts = _count_values(reduce(DataFrame.unionByName, [
         _cells(df, df.columns, F.lit(name)) for name, df in tables.items()]))
+    shared_dir(counts.sparkSession)
+    return counts.checkpoint(eager=True)
 
 
 def value_counts_by(df: DataFrame, group: Column, columns: list[str]) -> DataFrame:

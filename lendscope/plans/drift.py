@@ -21,7 +21,7 @@ from lendscope.sources.tables import ID, LABEL, Tables
 FEW_VALUES = 5
 
 
-def _side_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _side_value_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
     train = t["application_train"]
     test = t["application_test"]
@@ -53,22 +53,28 @@ def _all_columns(route: DataFrame, numeric: bool, measured: DataFrame) -> DataFr
     return dr.with_verdict(out)
 
 
-def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised Wasserstein distance of each many-valued numeric application column."""
-    counts, route = _side_value_counts(spark, data_dir)
+def _numeric(counts: DataFrame, route: DataFrame) -> DataFrame:
     per_value = dr.side_counts(counts.filter(F.col("is_numeric_drift")), ["column_name"], "num")
     return _all_columns(route, True, dr.wasserstein(per_value, ["column_name"], "num"))
 
 
-def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jensen-Shannon distance of each text or few-valued application column."""
-    counts, route = _side_value_counts(spark, data_dir)
+def _categorical(counts: DataFrame, route: DataFrame) -> DataFrame:
     keyed = counts.filter(~F.col("is_numeric_drift")).withColumn(
         "value_key", F.struct(F.col("txt"), F.col("lng"), F.col("dbl")))
     per_value = dr.side_counts(keyed, ["column_name"], "value_key")
     return _all_columns(route, False, dr.jensen_shannon(per_value, ["column_name"]))
 
 
+def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised Wasserstein distance of each many-valued numeric application column."""
+    return _numeric(*_side_value_counts(spark, data_dir))
+
+
+def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jensen-Shannon distance of each text or few-valued application column."""
+    return _categorical(*_side_value_counts(spark, data_dir))
+
+
 def drift_summary(per_column: DataFrame, top: int = 10) -> DataFrame:
     """Count and share of drifted columns, the dataset verdict and the most drifted names.
 
@@ -92,7 +98,8 @@ def drift_summary(per_column: DataFrame, top: int = 10) -> DataFrame:
 
 def dataset_drift(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Dataset-level drift verdict, also written as a report table."""
-    per_column = numeric_drift(spark, data_dir).unionByName(categorical_drift(spark, data_dir))
+    counts, route = _side_value_counts(spark, data_dir)
+    per_column = _numeric(counts, route).unionByName(_categorical(counts, route))
     summary = drift_summary(per_column)
     path = report_path or os.path.join(job_dir(spark, "drift_report"), "summary")
     summary.write.mode("errorifexists").parquet(path)

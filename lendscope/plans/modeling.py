@@ -35,9 +35,9 @@ from lendscope.operators import ranking
 from lendscope.operators import split as splits
 from lendscope.operators.boosting import (MAX_BINS, Bins, BoostedTreesModel, ColumnCodes, TreeModelSpec,
                                           TreeSettings, encode_blocks, fit_models, to_model)
+from lendscope.operators.encoding import fit_encoding
 from lendscope.operators.logistic import LogisticModel, fit_logistic, probabilities
-from lendscope.operators.preprocess import (ALL_ROWS, Encoder, PreprocessModel, Preprocessor, fit_statistics, from_statistics,
-                                            statistics_frame)
+from lendscope.operators.preprocess import (ALL_ROWS, Encoder, PreprocessModel, Preprocessor, fit_statistics, from_statistics)
 from lendscope.operators.shapley import TreeExplainer
 from lendscope.plans.features import feature_matrix
 from lendscope.session import job_dir
@@ -365,15 +365,15 @@ def prior_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocessing statistics fitted on development rows only."""
     data = model_data(Tables(spark, data_dir))
-    model = Preprocessor(numericCols=data.numeric, categoricalCols=data.categorical).fit(data.development())
-    return statistics_frame(spark, model)
+    return fit_statistics(data.development(), data.numeric, data.categorical).select(
+        "feature", "kind", "dropped", "median", "scale", "mode", "vocabulary")
 
 
 def preprocess_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout rows encoded by the development-fitted preprocessing."""
     data = model_data(Tables(spark, data_dir))
-    model = Preprocessor(numericCols=data.numeric, categoricalCols=data.categorical).fit(data.development())
-    return model.transform(data.holdout()).select(ID, F.col("features_array").alias("features"))
+    encoding = fit_encoding(data.development(), data.numeric, data.categorical)
+    return encoding.transform(data.holdout()).select(ID, vector_to_array("features").alias("features"))
 
 
 def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
