@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendscope.operators import profile as prof
 from lendscope.operators.ordered import exact_quantiles
 from lendscope.plans.features import APPLICATION_FEATURES, with_application_features
+from lendscope.plans.value_store import stored_value_counts
 from lendscope.session import job_dir
 from lendscope.sources.tables import (
     CREDIT_TABLES,
@@ -162,10 +163,14 @@ def profile_top_values(docs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- jobs reading data
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-column profile of application_train."""
+def column_profile(spark: SparkSession, data_dir: str, counts_path: str | None = None) -> DataFrame:
+    """Per-column profile of application_train.
+
+    With ``counts_path``, value counts are kept there and later runs read only files added since.
+    """
     tables = _tables(spark, data_dir, ["application_train"])
-    return prof.column_stats(spark, tables).select(*STAT_COLUMNS)
+    counts = stored_value_counts(spark, data_dir, "application_train", counts_path) if counts_path else None
+    return prof.column_stats(spark, tables, counts).select(*STAT_COLUMNS)
 
 
 def profile_tables(spark: SparkSession, data_dir: str, profile_path: str | None = None) -> DataFrame:
