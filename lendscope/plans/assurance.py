@@ -26,6 +26,8 @@ AUDITED = ["CODE_GENDER", "NAME_EDUCATION_TYPE", "NAME_FAMILY_STATUS", "age_deca
 RESAMPLES = 4000
 #: Distinct scores that one task resamples, and resamples that it holds at a time.
 SCORES_PER_BLOCK = 5000
+#: Blocks whose draws one task makes; for each group of them, every resample keeps two numbers on the driver.
+BLOCKS_PER_GROUP = 500
 RESAMPLES_AT_ONCE = 250
 
 
@@ -106,19 +108,28 @@ def fairness_audit(spark: SparkSession, data_dir: str, threshold: float = DEFAUL
 # --------------------------------------------------------------------------- confidence
 
 
+def _divided(rng: np.random.Generator, drawn: np.ndarray, sizes: pd.Series) -> np.ndarray:
+    """How the rows that each resample has drawn fall on parts of these sizes: one row per resample."""
+    if not sizes.any():
+        return np.zeros((len(drawn), len(sizes)), np.int64)
+    return rng.multinomial(drawn, sizes / sizes.sum())
+
+
 def _resampled(counts: DataFrame, threshold: float, resamples: int, seed: int) -> DataFrame:
     """(resample, roc_auc, average_precision, recall) of sets drawn with replacement.
 
-    Distinct scores are cut into blocks in score order. How many positives and negatives each
-    block receives is drawn first, from one row per block; every block then draws its own
-    scores, knowing how many rows lie above and below it. Blocks follow from the data alone,
-    so the draws do not depend on partitioning.
+    Distinct scores are cut into blocks in score order, and blocks into groups. Positives and
+    negatives are first drawn for every group, then each group divides its own among its blocks,
+    and each block among its scores, knowing how many rows lie above and below it. Only the
+    groups' numbers go through the driver. Blocks follow from the data alone, so the draws do not
+    depend on partitioning.
     """
     spark = counts.sparkSession
     ordered = running_sums(counts.withColumn("one", F.lit(1)), [], "score", ["one"]).select(
         "score", "pos", "neg", F.floor((F.col("cum_one") - 1) / SCORES_PER_BLOCK).cast("int").alias("block"))
-    sizes = np.array([tuple(r) for r in ordered.groupBy("block").agg(
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).orderBy("block").select("pos", "neg").collect()])
+    sums = [F.sum("pos").alias("pos"), F.sum("neg").alias("neg")]
+    blocks = ordered.groupBy("block").agg(*sums).withColumn("group", F.floor(F.col("block") / BLOCKS_PER_GROUP))
+    sizes = np.array([(r.pos, r.neg) for r in blocks.groupBy("group").agg(*sums).orderBy("group").collect()])
     schema = "resample int, concordant double, precision double, caught double, positives double, negatives double"
     if not len(sizes):
         drawn = spark.createDataFrame([], schema)
@@ -127,28 +138,37 @@ def _resampled(counts: DataFrame, threshold: float, resamples: int, seed: int) -
         totals = np.random.default_rng(seed).multinomial(sizes.sum(), share, resamples).reshape(resamples, -1, 2)
         shared = spark.sparkContext.broadcast(totals)
 
-        def draw(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            rows, block, rng = rows.sort_values("score"), int(key[0]), np.random.default_rng([seed, int(key[0])])
-            flagged, out = (rows["score"] >= threshold).to_numpy(), []
+        def divide(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            rows, group = rows.sort_values("block"), int(key[0])
+            rng, out = np.random.default_rng([seed, 1, group]), {"block": rows["block"].to_numpy()}
+            for i, c in enumerate(["pos", "neg"]):
+                own = _divided(rng, shared.value[:, group, i], rows[c])
+                below = shared.value[:, :group, i].sum(axis=1)[:, None] + own.cumsum(axis=1) - own
+                out |= {c: list(own.T), f"below_{c}": list(below.T)}
+            return pd.DataFrame(out)
+
+        def draw(key: tuple, rows: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+            rows, rng = rows.sort_values("score"), np.random.default_rng([seed, 0, int(key[0])])
+            flagged, out, block = (rows["score"] >= threshold).to_numpy(), [], block.iloc[0]
             for begin in range(0, resamples, RESAMPLES_AT_ONCE):
-                part = shared.value[begin:begin + RESAMPLES_AT_ONCE]
-                pos, neg = (
-                    rng.multinomial(part[:, block, i], rows[c] / max(rows[c].sum(), 1)) if rows[c].any()
-                    else np.zeros((len(part), len(rows)), np.int64) for i, c in enumerate(["pos", "neg"]))
-                all_pos, all_neg = part.sum(axis=1).T
-                below_neg = part[:, :block, 1].sum(axis=1)[:, None] + neg.cumsum(axis=1) - neg
-                below_pos = part[:, :block, 0].sum(axis=1)[:, None] + pos.cumsum(axis=1) - pos
+                part = slice(begin, begin + RESAMPLES_AT_ONCE)
+                all_pos, all_neg = shared.value[part].sum(axis=1).T
+                pos, neg = (_divided(rng, block[c][part], rows[c]) for c in ("pos", "neg"))
+                below_neg = block["below_neg"][part][:, None] + neg.cumsum(axis=1) - neg
+                below_pos = block["below_pos"][part][:, None] + pos.cumsum(axis=1) - pos
                 reached_pos = all_pos[:, None] - below_pos
                 reached = reached_pos + all_neg[:, None] - below_neg
                 out.append(pd.DataFrame({
-                    "resample": np.arange(begin, begin + len(part)),
+                    "resample": np.arange(begin, begin + len(all_pos)),
                     "concordant": (pos * (below_neg + neg / 2)).sum(axis=1),
                     "precision": (pos * reached_pos / np.maximum(reached, 1)).sum(axis=1),
                     "caught": pos[:, flagged].sum(axis=1).astype(float),
                     "positives": all_pos.astype(float), "negatives": all_neg.astype(float)}))
             return pd.concat(out)
 
-        drawn = ordered.groupBy("block").applyInPandas(draw, schema)
+        divided = blocks.groupBy("group").applyInPandas(
+            divide, "block int, pos array<bigint>, below_pos array<bigint>, neg array<bigint>, below_neg array<bigint>")
+        drawn = ordered.groupBy("block").cogroup(divided.groupBy("block")).applyInPandas(draw, schema)
     sums = drawn.groupBy("resample", "positives", "negatives").agg(
         *[F.sum(c).alias(c) for c in ("concordant", "precision", "caught")])
     return sums.select(

@@ -47,7 +47,8 @@ def test_intervals_match_row_by_row_resampling(spark, monkeypatch):
     label = (rng.random(150) < 0.3).astype(int)
     score = np.round(np.clip(rng.normal(0.4 + 0.15 * label, 0.2), 0, 1), 2)
     scored = spark.createDataFrame([(i, int(y), float(p)) for i, (y, p) in enumerate(zip(label, score))], SCORED)
-    monkeypatch.setattr(assurance, "SCORES_PER_BLOCK", 17)
+    monkeypatch.setattr(assurance, "SCORES_PER_BLOCK", 7)
+    monkeypatch.setattr(assurance, "BLOCKS_PER_GROUP", 3)
     got = assurance.metric_intervals(scored, 0.485).collect()
     again = assurance.metric_intervals(scored.repartition(5), 0.485).collect()
     draws = np.array([_metrics(label[i], score[i], 0.485) for i in rng.integers(0, 150, (4000, 150))])
