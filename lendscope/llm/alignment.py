@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.rows import stored, table
-from lendscope.llm.tokens import LONGEST_REMEMBERED, encoder_for, tokenizer_path
+from lendscope.llm.tokens import LONGEST_REMEMBERED, encoder_for, packed, tokenizer_path
 
 #: Characters of text aligned in one table; a longer document has a table of its own.
 BATCH_CHARACTERS = 400_000
@@ -54,29 +54,39 @@ class PieceEncoder:
         #: The bytes each id stands for.
         self.bytes = [bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else
                       piece.replace(_SPACE, " ").encode() for i, piece in zip(ids, pieces)]
-        self._chunks: dict[str, np.ndarray | None] = {}
+        self._chunks = _Pieces(self)
 
     def encode(self, text: str) -> bytes | None:
         """Packed ids of a text that starts with a space; None if they don't stand for its very bytes."""
         if len(self._chunks) > REMEMBERED_CHUNKS:
             self._chunks.clear()
-        chunks, out = self._chunks, []
-        for chunk in _BEFORE_SPACES.split(text) if "  " in text or text[-1] == " " else text[1:].split(" "):
-            ids = chunks.get(chunk)
-            if ids is None:
-                ids = self._encode_chunk(chunk if chunk[:1] == " " else " " + chunk)
-                if ids is None:
-                    return None
-                if len(chunk) <= LONGEST_REMEMBERED:
-                    chunks[chunk] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def _encode_chunk(self, chunk: str) -> bytes | None:
+        chunks = _BEFORE_SPACES.split(text) if "  " in text or text[-1] == " " else text[1:].split(" ")
+        try:
+            return b"".join(map(self._chunks.__getitem__, chunks))
+        except KeyError:
+            return None
+
+    def encode_chunk(self, chunk: str) -> bytes | None:
+        """``encode`` for one chunk, a word and the spaces before it."""
         # The model puts the first space back.
         ids = self._model.encode(chunk[1:], num_threads=1) if chunk != " " else [self._model.piece_to_id(_SPACE)]
-        same = b"".join(map(self.bytes.__getitem__, ids)) == chunk.encode()
-        return np.array(ids, "<u4").tobytes() if same else None
+        return packed(ids) if b"".join(map(self.bytes.__getitem__, ids)) == chunk.encode() else None
+
+
+class _Pieces(dict):
+    """Packed ids of chunks; a KeyError for one whose pieces don't stand for its very bytes."""
+
+    def __init__(self, encoder: PieceEncoder):
+        super().__init__()
+        self._encoder = encoder
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self._encoder.encode_chunk(chunk if chunk[:1] == " " else " " + chunk)
+        if ids is None:
+            raise KeyError(chunk)
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self[chunk] = ids
+        return ids
 
 
 def piece_encoder_for(model_file: str) -> PieceEncoder:
@@ -100,10 +110,12 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     a = a.assign(a=np.arange(len(a)))
     b = b.assign(b=np.arange(len(b)))
     starts_a = pd.merge_asof(a[["doc", "start", "a"]], b[["doc", "start", "b"]], on="start", by="doc")
-    starts_b = pd.merge_asof(b[["doc", "start", "b"]], a[["doc", "start", "a"]], on="start", by="doc")
-    # Tokens that start together are found from both sides.
-    later = starts_b[starts_b["start"].to_numpy() != a["start"].to_numpy()[starts_b["a"].to_numpy()]]
-    return pd.concat([starts_a[["a", "b"]], later[["a", "b"]]], ignore_index=True)
+    # Tokens that start together are found from this side already.
+    found = starts_a["b"].to_numpy()
+    rest = np.ones(len(b), bool)
+    rest[found[starts_a["start"].to_numpy() == b["start"].to_numpy()[found]]] = False
+    starts_b = pd.merge_asof(b.loc[rest, ["doc", "start", "b"]], a[["doc", "start", "a"]], on="start", by="doc")
+    return pd.concat([starts_a[["a", "b"]], starts_b[["a", "b"]]], ignore_index=True).astype(np.int64)
 
 
 def group_tokens(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +151,7 @@ class Aligner:
         spaced = " " + text if text else ""
         b = self._b.encode(spaced) if spaced else None
         ids = np.frombuffer(self._a.encode(spaced, added_tokens=False) if b else b"", "<u4")
-        if b and b"".join(map(self._a_bytes.__getitem__, ids.tolist())) == spaced.encode():
+        if b and (self._a.keeps_bytes or b"".join(map(self._a_bytes.__getitem__, ids.tolist())) == spaced.encode()):
             return ids, np.frombuffer(b, "<u4")
         return np.zeros(0, "<u4"), np.zeros(0, "<u4")
 

@@ -67,6 +67,9 @@ class ChunkEncoder:
         self._lowers = "Lowercase" in json.dumps(spec["normalizer"])
         self._split = regex.compile(_pattern(spec["pre_tokenizer"])).findall
         self._letters = _byte_letters()
+        #: Whether the ids of any text stand for its very bytes: nothing rewrites it, and every byte has a token.
+        self.keeps_bytes = self._normalizer is None and all(
+            self._letters.get(byte, chr(byte)) in self._tokens for byte in range(256))
         self._added, self._split_added = _added_tokens(spec)
         self._words: dict[str, bytes] = {}
         self._chunks = _Chunks(self)
@@ -102,7 +105,7 @@ class ChunkEncoder:
         for word in self.pretokens(chunk):
             ids = words.get(word)
             if ids is None:
-                ids = _packed(self.pretoken_ids(word))
+                ids = packed(self.pretoken_ids(word))
                 if len(word) <= LONGEST_REMEMBERED:
                     words[word] = ids
             out.append(ids)
@@ -150,7 +153,7 @@ def _added_tokens(spec: dict) -> tuple[dict[str, bytes], Callable[[str], list[st
     if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in tokens):
         raise ValueError("expected added tokens that stand for exactly their own string")
     longest_first = sorted((t["content"] for t in tokens), key=len, reverse=True)
-    return ({t["content"]: _packed([t["id"]]) for t in tokens},
+    return ({t["content"]: packed([t["id"]]) for t in tokens},
             re.compile(f"({'|'.join(map(re.escape, longest_first))})").split)
 
 
@@ -171,7 +174,8 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def _packed(ids: list[int]) -> bytes:
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
     out = array("I", ids)
     if sys.byteorder == "big":
         out.byteswap()
