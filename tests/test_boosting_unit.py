@@ -55,6 +55,26 @@ def test_trees_do_not_depend_on_how_rows_are_dealt(data, monkeypatch):
     assert {s[3] for s in found[0][1]} == {True, False}
 
 
+def test_levels_below_the_root_add_up_at_most_half_of_the_rows(monkeypatch):
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 8, (6, 2000)).astype(np.int8)
+    block = {"codes": codes, "labels": (codes[0] + codes[1] + rng.integers(0, 5, 2000) > 9).astype(float),
+             "keys": np.arange(2000, dtype=np.uint64), "trained": np.ones(2000, bool)}
+    counted, sums = [], boosting.Layout.sums
+
+    def counting(self, codes, rows, parts):
+        counted.append(sum(map(len, rows)))
+        return sums(self, codes, rows, parts)
+
+    monkeypatch.setattr(boosting.Layout, "sums", counting)
+    spec = TreeModelSpec(0, 0, TreeSettings(trees=1, depth=4), tuple(range(6)), (1.0, 1.0))
+    (tree,), margin = boosting.grow_alone(block, Bins([8] * 6, [False] * 5 + [True]), spec)
+    assert counted[0] == 2000 and len(counted) == 4 and max(counted[1:]) <= 1000
+    held = boosting.rows_of_nodes(tree, codes, np.array([False] * 5 + [True]))
+    assert sorted(np.concatenate(list(held.values()))) == list(range(2000))
+    assert all(len(rows) >= 20 and (margin[rows] == tree[node, 4]).all() for node, rows in held.items())
+
+
 def test_learner_and_saved_model_score_alike(data):
     fitted, scores = modeling.fit_tree_model(modeling.BOOSTED, data.development(), NUMBERS, TEXTS)
     mine = dict(scores.select("id", "probability").collect())
