@@ -41,13 +41,15 @@ def test_trees_do_not_depend_on_how_rows_are_dealt(data, monkeypatch):
     bins = {1: Bins([len(c.values) for c in columns], [c.is_text for c in columns])}
     settings = [TreeSettings(trees=5, leaves=7, depth=3), TreeSettings(trees=3, row_share=0.7, column_share=0.6, depth=4)]
     specs = [TreeModelSpec(i, 1, s, (0, 1, 2, 3, 4), (0.8, 1.5)) for i, s in enumerate(settings)]
-    found = []
+    context = data.matrix.sparkSession.sparkContext._jsc
+    found, kept = [], len(context.getPersistentRDDs())
     for rows_per_block in (10_000, 150):
         blocks = encode_blocks(data.development(), {1: columns}, "SK_ID_CURR", "label", "fold", rows_per_block)
         models = fit_models(blocks, bins, specs)
         scores = sorted(map(tuple, models.scores().collect()))
         found.append(([[t.tolist() for t in models.trees(i)] for i in (0, 1)], [s[:4] for s in scores], [s[4] for s in scores]))
     assert found[0][:2] == found[1][:2]
+    assert len(context.getPersistentRDDs()) == kept  # the blocks don't stay in the executors' memory
     assert found[0][2] == pytest.approx(found[1][2], abs=1e-12)
     trees = found[0][0]
     assert [len(t) for t in trees] == [5, 3]
@@ -55,6 +57,15 @@ def test_trees_do_not_depend_on_how_rows_are_dealt(data, monkeypatch):
     assert {s[3] for s in found[0][1]} == {True, False}
 
 
+def test_a_level_is_one_round_over_all_blocks(data, monkeypatch):
+    columns = [ColumnCodes("f0", False, 0.0, [-1.0, 0.0, 1.0, 5.0])]
+    rounds, sums = [], boosting._best_of_slice
+    monkeypatch.setattr(boosting, "_best_of_slice", lambda *args: rounds.append(1) or sums(*args))
+    blocks = encode_blocks(data.development(), {1: columns}, "SK_ID_CURR", "label", "fold", 150)
+    models = fit_models(blocks, {1: Bins([4], [False])}, [TreeModelSpec(0, 1, TreeSettings(trees=2, depth=1), (0,), (1.0, 1.0))])
+    assert [len(tree) for tree in models.trees(0)] == [3, 3] and len(rounds) == 2
+
+
 def test_levels_below_the_root_add_up_at_most_half_of_the_rows(monkeypatch):
     rng = np.random.default_rng(5)
     codes = rng.integers(0, 8, (6, 2000)).astype(np.int8)
