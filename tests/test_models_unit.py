@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from lendscope.operators import ranking
+from lendscope.operators import ordered, preprocess, ranking
 from lendscope.plans import modeling
 
 
@@ -79,3 +79,28 @@ def test_search_draws_are_seeded_and_in_range():
         assert 0.6 <= d["row_share"] <= 1.0 and 0.6 <= d["column_share"] <= 1.0
         r = modeling.draw_recipe(d)
         assert 2 ** (r.params["maxDepth"] - 1) < d["leaves"] <= 2 ** r.params["maxDepth"]
+
+
+def test_numbers_are_sorted_once_for_all_training_sets(spark, monkeypatch):
+    rng, n = np.random.default_rng(11), 400
+    values = {"many": rng.normal(size=n).round(3), "few": rng.integers(0, 4, n).astype(float), "none": np.full(n, np.nan)}
+    for name in ("many", "few"):
+        values[name][rng.random(n) < 0.3] = np.nan
+    pdf = pd.DataFrame(values | {"fold": np.arange(n) % 3})
+    rows = spark.createDataFrame(pdf).replace(float("nan"), None, list(values))
+    sorts, running_sums = [], ordered.running_sums
+    for module in (ordered, preprocess):
+        monkeypatch.setattr(module, "running_sums", lambda *args, **named: sorts.append(1) or running_sums(*args, **named))
+    found = {(r.training_set, r.feature): r for r in preprocess.fit_statistics(rows, list(values), [], "fold", 3, 8).collect()}
+    assert len(sorts) == 1 and len(found) == 12
+    for (training_set, name), r in found.items():
+        column = pdf.loc[pdf["fold"] != training_set, name]
+        if name == "none":
+            assert r.dropped and r.median is None and r.edges is None
+            continue
+        filled = column.fillna(column.median()).sort_values()
+        spread = filled.quantile(0.75) - filled.quantile(0.25)
+        assert r.median == column.median() and r.scale == pytest.approx(spread or 1.0)
+        start = filled.rank(method="min") - 1
+        bins = filled if filled.nunique() <= 8 else np.floor(start * 8 / len(filled))
+        assert r.edges == sorted(filled.groupby(bins).max())
