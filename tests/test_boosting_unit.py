@@ -86,6 +86,24 @@ def test_levels_below_the_root_add_up_at_most_half_of_the_rows(monkeypatch):
     assert all(len(rows) >= 20 and (margin[rows] == tree[node, 4]).all() for node, rows in held.items())
 
 
+def test_sums_take_a_bounded_number_of_rows_at_a_time(monkeypatch):
+    rng = np.random.default_rng(7)
+    codes, n = rng.integers(0, 5, (3, 1000)).astype(np.int8), 1000
+    parts = [rng.integers(-2**20, 2**20, n).astype(float), rng.integers(0, 2**20, n).astype(float)]
+    rows = [np.arange(0, 300), np.arange(0), np.arange(300, 1000)]
+    monkeypatch.setattr(boosting, "ROWS_IN_CACHE", 128)
+    layout, counted, bincount = boosting.Layout(Bins([5] * 3, [False] * 3), np.array([0, 2])), [], np.bincount
+    for scale in (1.0, 2.0**24):  # with the larger numbers, rows are counted apart
+        given = [part * scale for part in parts]
+        monkeypatch.setattr(np, "bincount", lambda at, *args: counted.append(len(at)) or bincount(at, *args))
+        found = layout.sums(codes, rows, given)
+        monkeypatch.setattr(np, "bincount", bincount)
+        expected = [[[part[r][codes[c, r] == b].sum() for c in (0, 2) for b in range(5)] for r in rows]
+                    for part in (*given, np.ones(n))]
+        assert (found == np.array(expected)).all()
+    assert max(counted) == 128
+
+
 def test_learner_and_saved_model_score_alike(data):
     fitted, scores = modeling.fit_tree_model(modeling.BOOSTED, data.development(), NUMBERS, TEXTS)
     mine = dict(scores.select("id", "probability").collect())
