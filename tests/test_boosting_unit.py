@@ -104,6 +104,23 @@ def test_sums_take_a_bounded_number_of_rows_at_a_time(monkeypatch):
     assert max(counted) == 128
 
 
+def test_columns_share_passes_over_the_rows(monkeypatch):
+    rng = np.random.default_rng(11)
+    sizes, n = [2, 63, 3, 60, 2, 5, 300], 20_000
+    codes = np.array([rng.integers(0, size, n) for size in sizes], np.int16)
+    parts = [rng.integers(-2**20, 2**20, n).astype(float), rng.integers(0, 2**18, n).astype(float)]
+    layout, passes, bincount = boosting.Layout(Bins(sizes, [False] * 7), np.arange(7)), [], np.bincount
+    for rows in ([np.arange(n)], [np.arange(i, n, 400) for i in range(50)]):  # few nodes with many rows, many with few
+        passes.clear()
+        monkeypatch.setattr(np, "bincount", lambda *args: passes.append(1) or bincount(*args))
+        found = layout.sums(codes, rows, parts)
+        monkeypatch.setattr(np, "bincount", bincount)
+        assert len(passes) < 2 * len(sizes)
+        for i, r in enumerate(rows):
+            for j, part in enumerate((*parts, np.ones(n))):
+                assert found[j, i].tolist() == [x for c, size in enumerate(sizes) for x in bincount(codes[c, r], part[r], size)]
+
+
 def test_learner_and_saved_model_score_alike(data):
     fitted, scores = modeling.fit_tree_model(modeling.BOOSTED, data.development(), NUMBERS, TEXTS)
     mine = dict(scores.select("id", "probability").collect())
