@@ -66,6 +66,18 @@ def test_a_level_is_one_round_over_all_blocks(data, monkeypatch):
     assert [len(tree) for tree in models.trees(0)] == [3, 3] and len(rounds) == 2
 
 
+def test_a_level_of_a_spread_out_tree_is_one_job(data):
+    columns = [ColumnCodes("f0", False, 0.0, [-1.0, 0.0, 1.0, 5.0])]
+    context, jobs = data.matrix.sparkSession.sparkContext, []
+    for trees in (2, 6):
+        context.setJobGroup(f"{trees} trees", "")
+        blocks = encode_blocks(data.development(), {1: columns}, "SK_ID_CURR", "label", "fold", 150)
+        fit_models(blocks, {1: Bins([4], [False])}, [TreeModelSpec(0, 1, TreeSettings(trees=trees, depth=1), (0,), (1.0, 1.0))])
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{trees} trees")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] == 4
+
+
 def test_levels_below_the_root_add_up_at_most_half_of_the_rows(monkeypatch):
     rng = np.random.default_rng(5)
     codes = rng.integers(0, 8, (6, 2000)).astype(np.int8)
