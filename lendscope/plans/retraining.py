@@ -43,11 +43,12 @@ def live_drift(log: DataFrame, version: str = evaluation.EVALUATED_VERSION) -> t
 def train_candidate(t: Tables, path: str, recipe: modeling.Recipe = modeling.BOOSTED) -> tuple[float, float]:
     """Fit, evaluate and save a candidate under ``path``: (mean fold ROC-AUC, holdout ROC-AUC)."""
     data = modeling.model_data(t)
-    folds = t.spark.createDataFrame(modeling.cross_validation(data, [recipe])[0], modeling.CV_SCHEMA)
+    validated = modeling.validate_and_fit(data, [recipe], [recipe])
+    folds = t.spark.createDataFrame(validated.rows, modeling.CV_SCHEMA)
     cv = folds.agg(F.avg("roc_auc")).first()[0]
     version = next_version(t.spark, path)
     saved = os.path.join(path, f"v={version}")
-    modeling.train_final(data, saved, recipe)
+    modeling.train_final(data, saved, recipe, validated)
     scored = modeling.Fitted(recipe, PipelineModel.load(saved)).score(data.holdout()).select(ID, "label", "probability")
     holdout = ranking.roc_auc(ranking.score_counts(scored, [], "label", "probability"), []).first().roc_auc
     upsert_versioned(t.spark.createDataFrame([(version, cv, holdout)],

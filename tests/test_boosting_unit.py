@@ -183,6 +183,21 @@ def test_cross_validation_never_scores_with_a_model_that_saw_the_row(data):
         assert [found[i] for i in sorted(expected)] == pytest.approx([expected[i] for i in sorted(expected)], abs=1e-9)
 
 
+def test_final_model_is_fitted_beside_the_fold_models(data, monkeypatch, tmp_path):
+    small = modeling.Recipe("small", "gbt", {"maxIter": 5, "maxDepth": 3, "minInstancesPerNode": 5})
+    expected, expected_scores = modeling.fit_tree_model(small, data.development(), NUMBERS, TEXTS)
+    fits, fit_models = [], modeling.fit_models
+    monkeypatch.setattr(modeling, "fit_models", lambda *args: fits.append(len(args[2])) or fit_models(*args))
+    validated = modeling.validate_and_fit(data, [small], [small])
+    fitted, _ = modeling.train_final(data, str(tmp_path / "model"), small, validated)
+    assert fits == [6]
+    trees, wanted = fitted.model.stages[-1].nodes(), expected.model.stages[-1].nodes()
+    assert all((trees[name] == wanted[name]).all() for name in wanted)
+    assert sorted(validated.final["small"][1].collect()) == sorted(expected_scores.collect())
+    # Held-out scores are those of the fold models alone.
+    assert sorted(validated.scores.collect()) == sorted(modeling.cross_validation(data, [small])[1].collect())
+
+
 def test_search_ranks_every_draw(data):
     settings = [d | {"trees": 4 + i} for i, d in enumerate(modeling.search_draws(4))]
     rows, means = modeling.search(data, settings, [modeling.PRIOR])
