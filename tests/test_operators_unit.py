@@ -11,7 +11,8 @@ from lendscope.operators import drift as dr
 from lendscope.operators import profile as prof
 from lendscope.operators import ranking
 from lendscope.operators.correlation import pairwise_correlations
-from lendscope.operators.ordered import exact_quantiles, value_counts
+from lendscope.operators import ordered
+from lendscope.operators.ordered import exact_median, exact_quantiles, value_counts
 from lendscope.operators.preprocess import Preprocessor
 from lendscope.operators.split import stratified_folds, stratified_split
 from lendscope.sources.sinks import upsert
@@ -68,6 +69,27 @@ def test_exact_quantiles_match_numpy_under_any_partitioning(spark):
             assert [r.p25, r.p50, r.p75] == pytest.approx(list(want), abs=1e-12)
 
 
+def test_exact_median_sorts_only_values_near_the_middle(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    groups = {"odd": rng.normal(size=2001) * 1e4, "even": rng.normal(size=2000), "apart": np.array([-5.0, -4.0, 1e6, 1e7]),
+              "heavy": np.array([1.0] * 50 + [2.0, 3.0]), "infinite": np.array([-np.inf, 1.0, np.inf])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    counts, sorted_rows, running_sums = value_counts(spark.createDataFrame(rows, "g string, v double"), ["g"], "v"), [], ordered.running_sums
+    monkeypatch.setattr(ordered, "running_sums", lambda df, *args: sorted_rows.append(df.count()) or running_sums(df, *args))
+    found = dict(exact_median(counts, ["g"], "v", "n").collect())
+    assert found == {g: pytest.approx(np.median(values)) for g, values in groups.items()}
+    assert sum(sorted_rows) < 200
+
+
+def test_value_counts_name_the_columns_of_every_table(spark):
+    tables = {"a": spark.createDataFrame([(1, "x", 0.5), (1, None, 0.5)], "i int, t string, d double"),
+              "b": spark.createDataFrame([("x", 2)], "t string, i bigint")}
+    found = prof.value_counts(tables).select("table_name", "column_name", "txt", "lng", "dbl", "n", "num").collect()
+    assert {tuple(r) for r in found} == {
+        ("a", "i", None, 1, None, 2, 1.0), ("a", "t", "x", None, None, 1, None), ("a", "t", None, None, None, 1, None),
+        ("a", "d", None, None, 0.5, 2, 0.5), ("b", "t", "x", None, None, 1, None), ("b", "i", None, 2, None, 1, 2.0)}
+
+
 def test_wasserstein_hand_case(spark):
     per_value = spark.createDataFrame([("x", 0.0, 1, 0), ("x", 1.0, 0, 1), ("x", 2.0, 1, 0), ("x", 3.0, 0, 1)],
                                       "column_name string, v double, nb bigint, nc bigint")
